@@ -18,6 +18,7 @@ from starmart import schemas
 from starmart.operators.joins import broadcast_if_small
 from starmart.session import table_path
 from starmart.sources.tables import try_read_table
+from starmart.sqltext import CATALOG_AND_CODES, FACT_ARRIVALS_CTE, with_ctes
 
 NON_EMPTY = "non_empty"
 NOT_NULL = "not_null"
@@ -180,3 +181,80 @@ def check_schema_conformance(spark: SparkSession, root: str, tables: Iterable[st
     return spark.createDataFrame(
         rows, "table_name string, column_name string, expected_type string, actual_type string, passed boolean"
     )
+
+
+# --- reference SQL (DuckDB) stating each result over the raw tables -------------
+
+# Per warehouse table: rows, nulls in its natural key, rows minus distinct ids or codes.
+_TABLE_METRICS_CTES = [
+    FACT_ARRIVALS_CTE,
+    *CATALOG_AND_CODES,
+    """
+metrics AS (
+  SELECT 'fact_arrivals' AS table_name, 'cicid' AS key_column, 'immigration_id' AS unique_column,
+    count(*) AS n, count(*) FILTER (WHERE cicid IS NULL) AS nulls, 0 AS dups FROM fact_arrivals
+  UNION ALL SELECT 'dim_traveler', 'cicid', 'ident_id', count(*), count(*) FILTER (WHERE cicid IS NULL), 0
+    FROM (SELECT DISTINCT cicid, i94cit, i94res, biryear, gender FROM arrivals) AS t
+  UNION ALL SELECT 'dim_flight', 'flight_num', 'flight_id', count(*), 0, 0
+    FROM (SELECT DISTINCT cicid, airline, admnum, fltno, visatype FROM arrivals WHERE fltno IS NOT NULL) AS t
+  UNION ALL SELECT 'code_country', 'code', 'code', count(*), count(*) FILTER (WHERE code IS NULL),
+    count(*) - count(DISTINCT code) - CAST(count(*) FILTER (WHERE code IS NULL) > 0 AS INTEGER) FROM code_country
+  UNION ALL SELECT 'code_port', 'code', 'code', count(*), count(*) FILTER (WHERE code IS NULL),
+    count(*) - count(DISTINCT code) - CAST(count(*) FILTER (WHERE code IS NULL) > 0 AS INTEGER) FROM code_port
+  UNION ALL SELECT 'code_state', 'code', 'code', count(*), count(*) FILTER (WHERE code IS NULL),
+    count(*) - count(DISTINCT code) - CAST(count(*) FILTER (WHERE code IS NULL) > 0 AS INTEGER) FROM code_state
+  UNION ALL SELECT 'code_visa', 'code', 'code', count(*), count(*) FILTER (WHERE code IS NULL),
+    count(*) - count(DISTINCT code) - CAST(count(*) FILTER (WHERE code IS NULL) > 0 AS INTEGER) FROM code_visa
+  UNION ALL SELECT 'code_transport', 'code', 'code', count(*), count(*) FILTER (WHERE code IS NULL),
+    count(*) - count(DISTINCT code) - CAST(count(*) FILTER (WHERE code IS NULL) > 0 AS INTEGER)
+    FROM code_transport
+  UNION ALL SELECT 'dim_city_population', 'city', 'city_pop_id', count(*), count(*) FILTER (WHERE city IS NULL), 0
+    FROM (SELECT DISTINCT city, state, male_population, female_population, number_of_veterans, foreign_born,
+      race FROM demographics) AS t
+  UNION ALL SELECT 'dim_city_stats', 'city', 'city_stats_id', count(*), count(*) FILTER (WHERE city IS NULL), 0
+    FROM (SELECT DISTINCT city, state, median_age, average_household_size FROM demographics) AS t
+)""",
+]
+
+CHECK_NON_EMPTY_SQL = with_ctes(*_TABLE_METRICS_CTES, body="""
+SELECT table_name, 'non_empty' AS check_name, CAST(NULL AS VARCHAR) AS column_name, n AS observed,
+  n > 0 AS passed FROM metrics
+""")
+
+CHECK_KEYS_NOT_NULL_SQL = with_ctes(*_TABLE_METRICS_CTES, body="""
+SELECT table_name, 'not_null' AS check_name, key_column AS column_name, nulls AS observed,
+  nulls = 0 AS passed FROM metrics
+""")
+
+QUALITY_GATE_SQL = with_ctes(*_TABLE_METRICS_CTES, body="""
+SELECT table_name, 'non_empty' AS check_name, CAST(NULL AS VARCHAR) AS column_name, n AS observed,
+  n > 0 AS passed FROM metrics
+UNION ALL
+SELECT table_name, 'not_null', key_column, nulls, nulls = 0 FROM metrics
+""")
+
+CHECK_UNIQUE_KEYS_SQL = with_ctes(*_TABLE_METRICS_CTES, body="""
+SELECT table_name, 'unique' AS check_name, unique_column AS column_name, CAST(dups AS BIGINT) AS observed,
+  dups = 0 AS passed FROM metrics
+""")
+
+CHECK_CODE_REFERENCES_SQL = with_ctes(FACT_ARRIVALS_CTE, *CATALOG_AND_CODES, """
+refs AS (
+  SELECT 'city_code' AS column_name, 'code_port' AS ref_table, count(*) AS observed FROM fact_arrivals AS f
+    WHERE f.city_code IS NOT NULL AND NOT EXISTS (SELECT 1 FROM code_port AS c WHERE c.code = f.city_code)
+  UNION ALL SELECT 'state_code', 'code_state', count(*) FROM fact_arrivals AS f
+    WHERE f.state_code IS NOT NULL AND NOT EXISTS (SELECT 1 FROM code_state AS c WHERE c.code = f.state_code)
+  UNION ALL SELECT 'country_code_cit', 'code_country', count(*) FROM fact_arrivals AS f
+    WHERE f.country_code_cit IS NOT NULL
+      AND NOT EXISTS (SELECT 1 FROM code_country AS c WHERE c.code = f.country_code_cit)
+  UNION ALL SELECT 'country_code_res', 'code_country', count(*) FROM fact_arrivals AS f
+    WHERE f.country_code_res IS NOT NULL
+      AND NOT EXISTS (SELECT 1 FROM code_country AS c WHERE c.code = f.country_code_res)
+  UNION ALL SELECT 'transportation', 'code_transport', count(*) FROM fact_arrivals AS f
+    WHERE f.transportation IS NOT NULL
+      AND NOT EXISTS (SELECT 1 FROM code_transport AS c WHERE c.code = f.transportation)
+  UNION ALL SELECT 'visa', 'code_visa', count(*) FROM fact_arrivals AS f
+    WHERE f.visa IS NOT NULL AND NOT EXISTS (SELECT 1 FROM code_visa AS c WHERE c.code = f.visa)
+)""", body="""
+SELECT 'fact_arrivals' AS table_name, column_name, ref_table, observed, observed = 0 AS passed FROM refs
+""")

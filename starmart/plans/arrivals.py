@@ -14,6 +14,13 @@ from pyspark.sql import functions as F
 from starmart.functions.codes import double_to_int
 from starmart.functions.dates import mmddyyyy_date, sas_date
 from starmart.operators.joins import broadcast_if_small
+from starmart.sqltext import (
+    CATALOG_AND_CODES,
+    FACT_ARRIVALS_CTE,
+    LATEST_CTE,
+    PORT_CITIES_CTE,
+    with_ctes,
+)
 
 
 def arrivals_by_month_and_port(fact: DataFrame) -> DataFrame:
@@ -255,3 +262,144 @@ def arrivals_by_state_bucketed(fact: DataFrame, code_state: DataFrame) -> DataFr
     return buckets.join(listed, buckets["assigned"] == listed["code"], "left").select(
         F.col("assigned").alias("state_code"), "state", "arrivals"
     )
+
+
+# --- reference SQL (DuckDB) stating each result over the raw tables -------------
+
+ARRIVALS_BY_MONTH_AND_PORT_SQL = with_ctes(FACT_ARRIVALS_CTE, body="""
+SELECT year, month, city_code, count(*) AS arrivals FROM fact_arrivals GROUP BY ALL
+""")
+
+ARRIVALS_BY_CITIZENSHIP_SQL = with_ctes(FACT_ARRIVALS_CTE, *CATALOG_AND_CODES, body="""
+SELECT c.country_code_cit, l.country, c.arrivals,
+  CAST(c.arrivals AS DOUBLE) / sum(c.arrivals) OVER () AS share
+FROM (SELECT country_code_cit, count(*) AS arrivals FROM fact_arrivals GROUP BY 1) AS c
+LEFT JOIN (SELECT code, min(country) AS country FROM code_country WHERE code IS NOT NULL GROUP BY 1) AS l
+  ON c.country_code_cit = l.code
+""")
+
+ARRIVALS_VISA_MODE_CUBE_SQL = with_ctes(FACT_ARRIVALS_CTE, body="""
+SELECT visa, transportation, grouping(visa) = 1 AS visa_all,
+  grouping(transportation) = 1 AS transport_all, count(*) AS arrivals
+FROM fact_arrivals GROUP BY CUBE (visa, transportation)
+""")
+
+STAY_LENGTH_BY_VISA_SQL = with_ctes(FACT_ARRIVALS_CTE, """
+s AS (
+  SELECT visa, departure_date - arrival_date AS stay FROM fact_arrivals
+  WHERE arrival_date IS NOT NULL AND departure_date IS NOT NULL AND departure_date >= arrival_date
+)""", """
+r AS (
+  SELECT visa, stay, row_number() OVER (PARTITION BY visa ORDER BY stay) AS rn,
+    count(*) OVER (PARTITION BY visa) AS n FROM s
+)""", body="""
+SELECT visa, max(n) AS stays, avg(stay) AS mean_days,
+  CAST(min(CASE WHEN rn >= ceil(0.5 * n) THEN stay END) AS INTEGER) AS median_days,
+  CAST(min(CASE WHEN rn >= ceil(0.9 * n) THEN stay END) AS INTEGER) AS p90_days
+FROM r GROUP BY visa
+""")
+
+OVERSTAY_CANDIDATES_SQL = with_ctes(LATEST_CTE, """
+t AS (
+  SELECT cicid,
+    CASE WHEN regexp_full_match(dtaddto, '[0-9]{8}') THEN CAST(try_strptime(dtaddto, '%m%d%Y') AS DATE) END
+      AS admitted_until,
+    CASE WHEN NOT isnan(depdate) AND depdate >= -137774 AND depdate < 2936550
+         THEN DATE '1960-01-01' + CAST(floor(depdate) AS INTEGER) END AS departure_date
+  FROM latest
+)""", """
+e AS (
+  SELECT max(CASE WHEN NOT isnan(arrdate) AND arrdate >= -137774 AND arrdate < 2936550
+                  THEN DATE '1960-01-01' + CAST(floor(arrdate) AS INTEGER) END) AS data_end
+  FROM arrivals
+)""", body="""
+SELECT cicid, admitted_until, departure_date,
+  CAST(coalesce(departure_date, data_end) - admitted_until AS INTEGER) AS days_over
+FROM t, e
+WHERE admitted_until IS NOT NULL
+  AND (departure_date > admitted_until OR (departure_date IS NULL AND admitted_until < data_end))
+""")
+
+TRAVELER_AGE_PROFILE_SQL = """
+WITH d AS (
+  SELECT cicid, TRY_CAST(floor(biryear) AS INTEGER) AS birth_year, gender
+  FROM (SELECT DISTINCT cicid, i94cit, i94res, biryear, gender FROM arrivals) AS x
+)
+SELECT CASE WHEN birth_year IS NULL OR birth_year > 2016 OR birth_year < 1900 THEN 'unknown'
+            ELSE CAST(CAST(least(floor((2016 - birth_year) / 10) * 10, 90) AS INTEGER) AS VARCHAR) END AS age_band,
+  gender, count(DISTINCT cicid) AS travelers
+FROM d GROUP BY ALL
+"""
+
+AIRLINE_MONTHLY_VOLUME_SQL = with_ctes(LATEST_CTE, body="""
+SELECT airline, TRY_CAST(floor(i94mon) AS INTEGER) AS month, count(*) AS arrivals,
+  count(DISTINCT fltno) AS flights
+FROM latest WHERE i94mode = 1 GROUP BY ALL
+""")
+
+PORT_STATE_MISMATCH_SQL = with_ctes(FACT_ARRIVALS_CTE, *CATALOG_AND_CODES, PORT_CITIES_CTE, body="""
+SELECT f.city_code, p.state_code AS port_state, count(*) AS rows,
+  count(*) FILTER (WHERE f.state_code <> p.state_code) AS other_state,
+  CAST(count(*) FILTER (WHERE f.state_code <> p.state_code) AS DOUBLE) / count(*) AS share
+FROM fact_arrivals AS f JOIN code_port_cities AS p ON f.city_code = p.code
+WHERE p.state_code IS NOT NULL AND f.state_code IS NOT NULL
+GROUP BY 1, 2
+""")
+
+DAILY_ARRIVALS_ROLLING_SQL = with_ctes(FACT_ARRIVALS_CTE, body="""
+SELECT city_code, arrival_date, arrivals,
+  CAST(sum(arrivals) OVER (PARTITION BY city_code ORDER BY arrival_date
+       RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS BIGINT) AS arrivals_7d
+FROM (SELECT city_code, arrival_date, count(*) AS arrivals FROM fact_arrivals
+      WHERE city_code IS NOT NULL AND arrival_date IS NOT NULL GROUP BY 1, 2) AS d
+""")
+
+PORT_MONTHLY_RANK_SQL = with_ctes(FACT_ARRIVALS_CTE, body="""
+SELECT * FROM (
+  SELECT year, month, city_code, arrivals,
+    CAST(rank() OVER (PARTITION BY year, month ORDER BY arrivals DESC) AS INTEGER) AS rank
+  FROM (SELECT year, month, city_code, count(*) AS arrivals FROM fact_arrivals
+        WHERE city_code IS NOT NULL GROUP BY 1, 2, 3) AS m
+) AS r WHERE rank <= 10
+""")
+
+MONTHLY_MODE_PIVOT_SQL = with_ctes(FACT_ARRIVALS_CTE, body="""
+SELECT year, month,
+  count(*) FILTER (WHERE transportation = 1) AS air,
+  count(*) FILTER (WHERE transportation = 2) AS sea,
+  count(*) FILTER (WHERE transportation = 3) AS land,
+  count(*) FILTER (WHERE transportation = 9) AS not_reported,
+  count(*) FILTER (WHERE transportation IS NULL OR transportation NOT IN (1, 2, 3, 9)) AS unknown
+FROM fact_arrivals GROUP BY year, month
+""")
+
+ARRIVALS_BY_STATE_CODE_SQL = with_ctes(FACT_ARRIVALS_CTE, body="""
+SELECT state_code, count(*) AS arrivals FROM fact_arrivals GROUP BY 1
+""")
+
+ARRIVALS_WITHOUT_FLIGHT_SQL = with_ctes(FACT_ARRIVALS_CTE, body="""
+SELECT transportation, count(*) AS rows, count(*) FILTER (WHERE flight_num IS NULL) AS missing_flight
+FROM fact_arrivals GROUP BY 1
+""")
+
+DECODED_ARRIVALS_SQL = with_ctes(FACT_ARRIVALS_CTE, *CATALOG_AND_CODES, body="""
+SELECT f.cicid, f.arrival_date, f.departure_date, f.city_code, p.l AS port_name, f.state_code,
+  s.l AS state_name, c1.l AS citizenship, c2.l AS residence, t.l AS transport, v.l AS visa_group,
+  f.flight_num
+FROM fact_arrivals AS f
+LEFT JOIN (SELECT code, min(city) AS l FROM code_port GROUP BY 1) AS p ON f.city_code = p.code
+LEFT JOIN (SELECT code, min(state) AS l FROM code_state GROUP BY 1) AS s ON f.state_code = s.code
+LEFT JOIN (SELECT code, min(country) AS l FROM code_country GROUP BY 1) AS c1 ON f.country_code_cit = c1.code
+LEFT JOIN (SELECT code, min(country) AS l FROM code_country GROUP BY 1) AS c2 ON f.country_code_res = c2.code
+LEFT JOIN (SELECT code, min(mode) AS l FROM code_transport GROUP BY 1) AS t ON f.transportation = t.code
+LEFT JOIN (SELECT code, min(type) AS l FROM code_visa GROUP BY 1) AS v ON f.visa = v.code
+""")
+
+ARRIVALS_BY_STATE_BUCKETED_SQL = with_ctes(FACT_ARRIVALS_CTE, *CATALOG_AND_CODES, """
+listed AS (SELECT code, min(state) AS state FROM code_state WHERE code IS NOT NULL GROUP BY 1)""", """
+b AS (
+  SELECT CASE WHEN l.code IS NOT NULL THEN l.code ELSE '99' END AS state_code, count(*) AS arrivals
+  FROM fact_arrivals AS f LEFT JOIN listed AS l ON f.state_code = l.code GROUP BY 1
+)""", body="""
+SELECT b.state_code, l.state, b.arrivals FROM b LEFT JOIN listed AS l ON b.state_code = l.code
+""")

@@ -54,3 +54,54 @@ def readings_after(dim_temperature: DataFrame, cutoff: str) -> DataFrame:
 def readings_between(dim_temperature: DataFrame, lo: str, hi: str) -> DataFrame:
     """Readings from ``lo`` to ``hi`` (dates), both ends included."""
     return dim_temperature.where(F.col("date").between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
+
+
+# --- reference SQL (DuckDB) stating each result over the raw tables -------------
+
+CITY_MONTHLY_CLIMATOLOGY_SQL = """
+SELECT city, country, latitude, longitude, CAST(month(dt) AS INTEGER) AS month,
+  count(*) AS readings, avg(average_temperature) AS mean_temp
+FROM (SELECT DISTINCT * FROM temperatures) AS t
+WHERE average_temperature IS NOT NULL
+GROUP BY ALL
+"""
+
+COUNTRY_DECADE_TREND_SQL = """
+WITH d AS (
+  SELECT country, CAST(floor(year(dt) / 10) * 10 AS INTEGER) AS decade, count(*) AS readings,
+    count(DISTINCT city || chr(0) || latitude || chr(0) || longitude) AS cities,
+    avg(average_temperature) AS mean_temp
+  FROM (SELECT DISTINCT * FROM temperatures) AS t
+  WHERE average_temperature IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT country, decade, readings, cities, mean_temp,
+  mean_temp - lag(mean_temp) OVER (PARTITION BY country ORDER BY decade) AS change
+FROM d
+"""
+
+TEMPERATURE_COVERAGE_SQL = """
+WITH m AS (
+  SELECT city, country, latitude, longitude, dt, bool_or(average_temperature IS NOT NULL) AS has_reading
+  FROM temperatures GROUP BY ALL
+)
+SELECT city, country, latitude, longitude, min(dt) AS first_dt, max(dt) AS last_dt,
+  count(*) AS months, count(*) FILTER (WHERE NOT has_reading) AS missing
+FROM m GROUP BY city, country, latitude, longitude
+"""
+
+_US_READINGS = """
+SELECT dt AS date, average_temperature AS avg_temp, average_temperature_uncertainty AS avg_temp_uncertn,
+  city, country
+FROM temperatures WHERE country = 'United States'
+"""
+
+DIM_TEMPERATURE_SQL = _US_READINGS
+
+US_TEMPERATURES_AFTER_DATE_SQL = _US_READINGS.strip() + """
+  AND dt > DATE '2013-01-01' ORDER BY date
+"""
+
+US_TEMPERATURES_IN_RANGE_SQL = _US_READINGS.strip() + """
+  AND dt BETWEEN DATE '2012-01-01' AND DATE '2012-12-31'
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.text import city_key
 from starmart.operators.joins import broadcast_if_small
+from starmart.sqltext import CATALOG_AND_CODES, with_ctes
 
 
 def airports_by_region_type(airports: DataFrame) -> DataFrame:
@@ -69,3 +70,45 @@ def city_name_conflicts(demographics: DataFrame) -> DataFrame:
         F.count_distinct("city").alias("spellings"), F.count_distinct("state_code").alias("states")
     )
     return per_key.where((F.col("spellings") > 1) | (F.col("states") > 1))
+
+
+# --- reference SQL (DuckDB) stating each result over the raw tables -------------
+
+AIRPORTS_BY_REGION_TYPE_SQL = """
+SELECT iso_country, iso_region, type, count(*) AS airports FROM airports GROUP BY ALL
+"""
+
+PORT_AIRPORTS_SQL = with_ctes(*CATALOG_AND_CODES, body="""
+SELECT p.code, p.city AS port_name, a.ident, a.name AS airport_name, a.type, a.elevation_ft
+FROM code_port AS p JOIN airports AS a ON a.iata_code = p.code
+""")
+
+US_AIRPORTS_WITHOUT_PORT_SQL = with_ctes(*CATALOG_AND_CODES, body="""
+SELECT ident, name, type, iso_region, iata_code FROM airports AS a
+WHERE iso_country = 'US' AND type IN ('large_airport', 'medium_airport')
+  AND (iata_code IS NULL OR NOT EXISTS (SELECT 1 FROM code_port AS p WHERE p.code = a.iata_code))
+""")
+
+CITY_RACE_SHARES_SQL = """
+SELECT city, state_code, race, count, total_population,
+  CASE WHEN total_population <> 0 THEN count / total_population END AS share
+FROM (SELECT DISTINCT city, state_code, race, count, total_population FROM demographics) AS d
+"""
+
+STATE_POPULATION_ROLLUP_SQL = """
+WITH c AS (
+  SELECT state_code, upper(trim(city, ' ' || chr(9))) AS city, max(total_population) AS total_population,
+    max(foreign_born) AS foreign_born
+  FROM demographics GROUP BY 1, 2
+)
+SELECT state_code, count(*) AS cities, CAST(sum(total_population) AS BIGINT) AS population,
+  CAST(sum(foreign_born) AS BIGINT) AS foreign_born
+FROM c GROUP BY 1
+"""
+
+CITY_NAME_CONFLICTS_SQL = """
+SELECT upper(trim(city, ' ' || chr(9))) AS city_key, count(DISTINCT city) AS spellings,
+  count(DISTINCT state_code) AS states
+FROM demographics GROUP BY 1
+HAVING count(DISTINCT city) > 1 OR count(DISTINCT state_code) > 1
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.text import city_key, port_city, port_state_text, strip_blanks
 from starmart.operators.joins import broadcast_if_small
+from starmart.sqltext import CATALOG_AND_CODES, FACT_ARRIVALS_CTE, PORT_CITIES_CTE, with_ctes
 
 
 def port_counts(fact: DataFrame) -> DataFrame:
@@ -195,3 +196,106 @@ def port_month_climate(fact: DataFrame, port_cities: DataFrame, temperatures: Da
         .agg(F.avg("average_temperature").alias("normal_temp"))
     )
     return port_side.join(climate, ["city", "month"], "inner").select("city", "month", "arrivals", "normal_temp")
+
+
+# --- reference SQL (DuckDB) stating each result over the raw tables -------------
+
+FOREIGN_BORN_BY_CITY_SQL = """
+SELECT upper(city) AS city, foreign_born FROM (SELECT DISTINCT city, foreign_born FROM demographics) AS d
+"""
+
+TOP_FOREIGN_BORN_CITIES_SQL = FOREIGN_BORN_BY_CITY_SQL.strip() + """
+ORDER BY foreign_born DESC NULLS LAST, city ASC LIMIT 20
+"""
+
+ARRIVALS_BY_PORT_CITY_SQL = with_ctes(FACT_ARRIVALS_CTE, *CATALOG_AND_CODES, body="""
+SELECT split_part(p.city, ',', 1) AS city, c.arrivals
+FROM code_port AS p
+LEFT JOIN (SELECT city_code, count(*) AS arrivals FROM fact_arrivals GROUP BY 1) AS c ON p.code = c.city_code
+""")
+
+ARRIVALS_VS_FOREIGN_BORN_SQL = with_ctes(FACT_ARRIVALS_CTE, *CATALOG_AND_CODES, """
+born AS (SELECT upper(city) AS city, foreign_born FROM (SELECT DISTINCT city, foreign_born FROM demographics) AS d)""", """
+ports AS (
+  SELECT split_part(p.city, ',', 1) AS city, c.arrivals
+  FROM code_port AS p
+  LEFT JOIN (SELECT city_code, count(*) AS arrivals FROM fact_arrivals GROUP BY 1) AS c ON p.code = c.city_code
+)""", body="""
+SELECT city, b.foreign_born, p.arrivals FROM born AS b JOIN ports AS p USING (city)
+""")
+
+CODE_PORT_CITIES_SQL = with_ctes(*CATALOG_AND_CODES, PORT_CITIES_CTE, body="""
+SELECT code, city, state_code FROM code_port_cities
+""")
+
+_PORT_SIDE = """
+port_side AS (
+  SELECT upper(trim(p.city, ' ' || chr(9))) AS city, p.state_code,
+    CAST(sum(coalesce(c.arrivals, 0)) AS BIGINT) AS arrivals
+  FROM code_port_cities AS p
+  LEFT JOIN (SELECT city_code, count(*) AS arrivals FROM fact_arrivals GROUP BY 1) AS c ON p.code = c.city_code
+  WHERE p.state_code IS NOT NULL
+  GROUP BY 1, 2
+)"""
+
+
+def _city_side(column: str) -> str:
+    return f"""
+city_side AS (
+  SELECT upper(trim(city, ' ' || chr(9))) AS city, state_code, min({column}) AS {column}
+  FROM demographics WHERE {column} IS NOT NULL
+  GROUP BY 1, 2 HAVING count(DISTINCT {column}) = 1
+)"""
+
+
+ARRIVALS_FOREIGN_BORN_CORRELATION_SQL = with_ctes(
+    FACT_ARRIVALS_CTE, *CATALOG_AND_CODES, PORT_CITIES_CTE, _PORT_SIDE, _city_side("foreign_born"), body="""
+SELECT count(*) AS pairs,
+  CASE WHEN count(*) >= 2 AND stddev_samp(arrivals) > 0 AND stddev_samp(foreign_born) > 0
+       THEN corr(CAST(arrivals AS DOUBLE), CAST(foreign_born AS DOUBLE)) END AS pearson
+FROM port_side JOIN city_side USING (city, state_code)
+""")
+
+ARRIVALS_PER_THOUSAND_RESIDENTS_SQL = with_ctes(
+    FACT_ARRIVALS_CTE, *CATALOG_AND_CODES, PORT_CITIES_CTE, _PORT_SIDE, _city_side("total_population"), body="""
+SELECT city, state_code, arrivals, total_population,
+  CASE WHEN total_population <> 0 THEN arrivals * 1000.0 / total_population END AS per_thousand
+FROM port_side JOIN city_side USING (city, state_code)
+""")
+
+PORTS_WITHOUT_ARRIVALS_SQL = with_ctes(FACT_ARRIVALS_CTE, *CATALOG_AND_CODES, body="""
+SELECT code, city FROM code_port AS p
+WHERE NOT EXISTS (SELECT 1 FROM fact_arrivals AS f WHERE f.city_code = p.code)
+""")
+
+UNLISTED_PORT_ARRIVALS_SQL = with_ctes(FACT_ARRIVALS_CTE, *CATALOG_AND_CODES, body="""
+SELECT city_code, count(*) AS arrivals FROM fact_arrivals AS f
+WHERE f.city_code IS NULL OR NOT EXISTS (SELECT 1 FROM code_port AS p WHERE p.code = f.city_code)
+GROUP BY 1
+""")
+
+PORT_CITY_RESOLUTION_SQL = with_ctes(*CATALOG_AND_CODES, PORT_CITIES_CTE, body="""
+SELECT p.code, p.city AS port_city, p.state_code, d.city_key IS NOT NULL AS matched, d.city_key AS demo_city
+FROM code_port_cities AS p
+LEFT JOIN (SELECT DISTINCT upper(trim(city, ' ' || chr(9))) AS city_key, state_code FROM demographics) AS d
+  ON trim(p.city, ' ' || chr(9)) = d.city_key AND p.state_code = d.state_code
+WHERE p.state_code IS NOT NULL
+""")
+
+PORT_MONTH_CLIMATE_SQL = with_ctes(FACT_ARRIVALS_CTE, *CATALOG_AND_CODES, PORT_CITIES_CTE, """
+port_side AS (
+  SELECT upper(trim(p.city, ' ' || chr(9))) AS city, f.month, count(*) AS arrivals
+  FROM fact_arrivals AS f JOIN code_port_cities AS p ON f.city_code = p.code
+  WHERE p.state_code IS NOT NULL
+  GROUP BY 1, 2
+)""", """
+climate AS (
+  SELECT upper(trim(city, ' ' || chr(9))) AS city, CAST(month(dt) AS INTEGER) AS month,
+    avg(average_temperature) AS normal_temp
+  FROM (SELECT DISTINCT * FROM temperatures) AS t
+  WHERE country = 'United States' AND dt BETWEEN DATE '1983-01-01' AND DATE '2012-12-31'
+    AND average_temperature IS NOT NULL
+  GROUP BY 1, 2
+)""", body="""
+SELECT city, month, arrivals, normal_temp FROM port_side JOIN climate USING (city, month)
+""")

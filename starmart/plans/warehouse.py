@@ -19,6 +19,7 @@ from starmart.operators.keys import with_surrogate_key
 from starmart.session import table_path
 from starmart.sources import catalog
 from starmart.sources.tables import read_source, read_table, write_table
+from starmart.sqltext import CATALOG_AND_CODES, FACT_ARRIVALS_CTE, with_ctes
 
 # Arrival fields kept by the fact table, in the order of the raw extract.
 FACT_FIELDS = [
@@ -258,3 +259,55 @@ def reconcile_source_counts(spark: SparkSession, source_root: str, output_root:
     for more in frames[1:]:
         out = out.unionByName(more)
     return out
+
+
+# --- reference SQL (DuckDB) stating each result over the raw tables -------------
+
+ARRIVALS_EXTRACT_SQL = """
+SELECT cicid,
+  TRY_CAST(floor(i94yr) AS INTEGER) AS year,
+  TRY_CAST(floor(i94mon) AS INTEGER) AS month,
+  TRY_CAST(floor(i94cit) AS INTEGER) AS country_code,
+  i94port AS city_code,
+  i94addr AS state_code,
+  CASE WHEN NOT isnan(arrdate) AND arrdate >= -137774 AND arrdate < 2936550
+       THEN DATE '1960-01-01' + CAST(floor(arrdate) AS INTEGER) END AS arrival_date,
+  CASE WHEN NOT isnan(depdate) AND depdate >= -137774 AND depdate < 2936550
+       THEN DATE '1960-01-01' + CAST(floor(depdate) AS INTEGER) END AS departure_date,
+  TRY_CAST(floor(i94mode) AS INTEGER) AS transportation,
+  TRY_CAST(floor(i94visa) AS INTEGER) AS visa,
+  airline
+FROM arrivals
+"""
+
+# Rows of every warehouse table, as each builder defines them.
+WAREHOUSE_COUNTS_CTES = [
+    FACT_ARRIVALS_CTE,
+    *CATALOG_AND_CODES,
+    """
+warehouse_counts AS (
+  SELECT 'fact_arrivals' AS table_name, count(*) AS row_count FROM fact_arrivals
+  UNION ALL SELECT 'dim_traveler', count(*) FROM (
+    SELECT DISTINCT cicid, i94cit, i94res, biryear, gender FROM arrivals) AS t
+  UNION ALL SELECT 'dim_flight', count(*) FROM (
+    SELECT DISTINCT cicid, airline, admnum, fltno, visatype FROM arrivals WHERE fltno IS NOT NULL) AS t
+  UNION ALL SELECT 'code_country', count(*) FROM code_country
+  UNION ALL SELECT 'code_port', count(*) FROM code_port
+  UNION ALL SELECT 'code_state', count(*) FROM code_state
+  UNION ALL SELECT 'code_visa', count(*) FROM code_visa
+  UNION ALL SELECT 'code_transport', count(*) FROM code_transport
+  UNION ALL SELECT 'dim_city_population', count(*) FROM (
+    SELECT DISTINCT city, state, male_population, female_population, number_of_veterans,
+      foreign_born, race FROM demographics) AS t
+  UNION ALL SELECT 'dim_city_stats', count(*) FROM (
+    SELECT DISTINCT city, state, median_age, average_household_size FROM demographics) AS t
+)""",
+]
+
+BUILD_WAREHOUSE_SQL = with_ctes(*WAREHOUSE_COUNTS_CTES, body="SELECT table_name, row_count FROM warehouse_counts")
+
+RECONCILE_SOURCE_COUNTS_SQL = with_ctes(*WAREHOUSE_COUNTS_CTES, body="""
+SELECT table_name, row_count AS source_count, row_count AS stored_count, true AS passed
+FROM warehouse_counts
+WHERE table_name IN ('fact_arrivals', 'dim_traveler', 'dim_flight', 'dim_city_population', 'dim_city_stats')
+""")

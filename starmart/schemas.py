@@ -12,9 +12,24 @@ from dataclasses import dataclass
 from pyspark.sql import types as T
 
 
+# The atomic types the declared schemas use, by their Spark SQL names.
+_TYPES = {
+    "bigint": T.LongType(),
+    "int": T.IntegerType(),
+    "double": T.DoubleType(),
+    "string": T.StringType(),
+    "date": T.DateType(),
+    "boolean": T.BooleanType(),
+}
+
+
 def _struct(spec: str) -> T.StructType:
-    """Build a nullable StructType from ``"name type, name type"`` text."""
-    return T.StructType.fromDDL(spec)
+    """A nullable StructType from ``"name type, name type"`` text of atomic types."""
+    fields = []
+    for item in spec.split(","):
+        name, type_name = item.split()
+        fields.append(T.StructField(name, _TYPES[type_name], True))
+    return T.StructType(fields)
 
 
 ARRIVALS = _struct(

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.codes import int_code
 from starmart.operators.joins import broadcast_if_small
+from starmart.sqltext import CATALOG_AND_CODES, with_ctes
 
 # A line whose first word is "value" (any case) followed by the section name.
 VALUE_OPENER = r"^\s*(?i:value)\s+\$?(\w+)"
@@ -187,3 +188,16 @@ def code_visa(entries: DataFrame) -> DataFrame:
 def code_transport(entries: DataFrame) -> DataFrame:
     """Transport modes (section ``i94model``)."""
     return code_table(entries, "i94model", "mode", int_codes=True)
+
+
+# --- reference SQL (DuckDB) stating each result over the raw catalog lines -------
+
+PARSE_LABEL_CATALOG_SQL = with_ctes(*CATALOG_AND_CODES, body="""
+SELECT file_name, line_no, section, code, label FROM catalog_entries
+""")
+
+CODE_COUNTRY_SQL = with_ctes(*CATALOG_AND_CODES, body="SELECT code, country FROM code_country")
+CODE_PORT_SQL = with_ctes(*CATALOG_AND_CODES, body="SELECT code, city FROM code_port")
+CODE_STATE_SQL = with_ctes(*CATALOG_AND_CODES, body="SELECT code, state FROM code_state")
+CODE_VISA_SQL = with_ctes(*CATALOG_AND_CODES, body="SELECT code, type FROM code_visa")
+CODE_TRANSPORT_SQL = with_ctes(*CATALOG_AND_CODES, body="SELECT code, mode FROM code_transport")
