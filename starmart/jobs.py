@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.operators import quality
 from starmart.plans import arrivals as arr
-from starmart.plans import climate, extracts, loads, places, ports, warehouse
+from starmart.plans import approximate, climate, extracts, loads, places, ports, warehouse
 from starmart.session import scratch_path, table_path
 from starmart.sources import catalog
 from starmart.sources.tables import read_source, read_table
@@ -464,3 +464,20 @@ def check_schema_conformance(spark: SparkSession, root: str) -> DataFrame:
 def reconcile_source_counts(spark: SparkSession, root: str) -> DataFrame:
     """Stored row counts of five tables against distinct source records."""
     return warehouse.reconcile_source_counts(spark, root, warehouse_root(spark, root))
+
+
+# --- approximate answers ---------------------------------------------------------------
+
+def approx_distinct_admissions(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct admission numbers per port."""
+    return approximate.approx_distinct_admissions(source(spark, root, "arrivals"))
+
+
+def approx_stay_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate stay median and 90th percentile per visa group."""
+    return approximate.approx_stay_percentiles(fact(spark, root))
+
+
+def approx_busiest_ports(spark: SparkSession, root: str) -> DataFrame:
+    """Ports holding at least one percent of arrival rows."""
+    return approximate.busiest_ports(source(spark, root, "arrivals"))
