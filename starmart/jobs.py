@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.operators import quality
 from starmart.plans import arrivals as arr
-from starmart.plans import approximate, climate, extracts, loads, places, ports, warehouse
+from starmart.plans import approximate, climate, extracts, loads, matching, models, places, ports, warehouse
 from starmart.session import scratch_path, table_path
 from starmart.sources import catalog
 from starmart.sources.tables import read_source, read_table
@@ -481,3 +481,30 @@ def approx_stay_percentiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_busiest_ports(spark: SparkSession, root: str) -> DataFrame:
     """Ports holding at least one percent of arrival rows."""
     return approximate.busiest_ports(source(spark, root, "arrivals"))
+
+
+# --- learned and iterative answers -----------------------------------------------------
+
+def predict_departure_match(spark: SparkSession, root: str) -> DataFrame:
+    """Match probability for current records without a matched departure."""
+    return models.predict_departure_match(latest(spark, root), source(spark, root, "arrivals"))
+
+
+def impute_missing_gender(spark: SparkSession, root: str) -> DataFrame:
+    """Current records with gender as recorded or predicted."""
+    return models.impute_missing_gender(latest(spark, root))
+
+
+def forecast_port_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Next month's arrivals per port."""
+    return models.forecast_port_arrivals(fact(spark, root))
+
+
+def city_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Cities clustered by age, household size and foreign-born share."""
+    return models.city_profile_clusters(source(spark, root, "demographics"))
+
+
+def port_city_fuzzy_match(spark: SparkSession, root: str) -> DataFrame:
+    """Each US port's closest demographics city despite spelling differences."""
+    return matching.port_city_fuzzy_match(_port_cities(spark, root), source(spark, root, "demographics"))
