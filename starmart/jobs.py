@@ -41,8 +41,8 @@ def catalog_entries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def code_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The five code tables from one parse of the catalog."""
-    entries = catalog_entries(spark, root)
+    """The five code tables from one checkpointed parse of the catalog."""
+    entries = catalog.materialised_entries(source(spark, root, "label_lines"))
     return {
         "code_country": catalog.code_country(entries),
         "code_port": catalog.code_port(entries),

@@ -157,9 +157,10 @@ def dim_temperature(temperatures: DataFrame) -> DataFrame:
 def build_tables(arrivals: DataFrame, label_lines: DataFrame, demographics: DataFrame) -> dict[str, DataFrame]:
     """All ten warehouse tables as lazy DataFrames, keyed by table name.
 
-    The catalog is parsed once; the five code tables are slices of that parse.
+    The catalog is parsed once and checkpointed; the five code tables are
+    slices of that parse.
     """
-    entries = catalog.parse_label_catalog(label_lines)
+    entries = catalog.materialised_entries(label_lines)
     return {
         "fact_arrivals": fact_arrivals(arrivals),
         "dim_traveler": dim_traveler(arrivals),

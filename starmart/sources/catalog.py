@@ -154,6 +154,16 @@ def parse_label_catalog(lines: DataFrame) -> DataFrame:
     )
 
 
+def materialised_entries(lines: DataFrame) -> DataFrame:
+    """The catalog parsed once and checkpointed, for jobs that slice it into several code tables.
+
+    ``checkpoint`` writes the (small) entries to the session's checkpoint
+    folder and cuts the lineage, so the five code tables and their size checks
+    read the stored entries instead of parsing the catalog again each.
+    """
+    return parse_label_catalog(lines).checkpoint(eager=True)
+
+
 def code_table(entries: DataFrame, section: str, label_name: str, int_codes: bool) -> DataFrame:
     """One code table: the distinct ``(code, label)`` pairs of one section.
 
