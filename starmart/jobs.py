@@ -244,6 +244,16 @@ def stay_length_by_visa(spark: SparkSession, root: str) -> DataFrame:
     return arr.stay_length_by_visa(fact(spark, root))
 
 
+def stay_length_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Exact stay-length statistics per country of citizenship."""
+    return arr.stay_length_by_country(fact(spark, root), code_tables(spark, root)["code_country"])
+
+
+def overstay_rate_by_visa_type(spark: SparkSession, root: str) -> DataFrame:
+    """Share of current records per visa type that overstay their admitted-until date."""
+    return arr.overstay_rate_by_visa_type(latest(spark, root), source(spark, root, "arrivals"))
+
+
 def overstay_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Current records past their admitted-until date."""
     return arr.overstay_candidates(latest(spark, root), source(spark, root, "arrivals"))

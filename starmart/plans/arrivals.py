@@ -78,26 +78,60 @@ def stay_length_by_visa(fact: DataFrame) -> DataFrame:
     )
 
 
-def overstay_candidates(latest: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Current records that left after their admitted-until date, or are still in past it.
+def stay_length_by_country(fact: DataFrame, code_country: DataFrame) -> DataFrame:
+    """Stay length per country of citizenship: count, mean and nearest-rank median and 90th percentile."""
+    stay = F.datediff("departure_date", "arrival_date")
+    rows = fact.where(F.col("arrival_date").isNotNull() & F.col("departure_date").isNotNull()).select(
+        "country_code_cit", stay.alias("stay")
+    ).where(F.col("stay") >= 0)
+    stats = rows.groupBy("country_code_cit").agg(
+        F.count(F.lit(1)).alias("stays"),
+        F.avg("stay").alias("mean_days"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY stay)").cast("int").alias("median_days"),
+        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY stay)").cast("int").alias("p90_days"),
+    )
+    labels = broadcast_if_small(
+        code_country.where(F.col("code").isNotNull()).groupBy("code").agg(F.min("country").alias("country"))
+    )
+    return stats.join(labels, stats["country_code_cit"] == labels["code"], "left").select(
+        "country_code_cit", "country", "stays", "mean_days", "median_days", "p90_days"
+    )
+
+
+def overstay_flags(latest: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Current records with an admitted-until date, flagged when they left late or stayed past it.
 
     ``data_end``, the last converted arrival date of all rows, stands in for
-    "today" for travelers without a departure.
+    "today" for travelers without a departure; ``days_over`` counts from the
+    admitted-until date to the departure (or ``data_end``).
     """
     data_end = arrivals.select(F.max(sas_date("arrdate"))).scalar()
     rows = latest.select(
         "cicid",
+        "visatype",
         mmddyyyy_date("dtaddto").alias("admitted_until"),
         sas_date("depdate").alias("departure_date"),
     ).where(F.col("admitted_until").isNotNull())
     over = (F.col("departure_date") > F.col("admitted_until")) | (
         F.col("departure_date").isNull() & (F.col("admitted_until") < data_end)
     )
-    return rows.where(over).select(
-        "cicid",
-        "admitted_until",
-        "departure_date",
-        F.datediff(F.coalesce(F.col("departure_date"), data_end), F.col("admitted_until")).alias("days_over"),
+    days_over = F.datediff(F.coalesce(F.col("departure_date"), data_end), F.col("admitted_until"))
+    return rows.withColumn("overstay", over).withColumn("days_over", days_over)
+
+
+def overstay_rate_by_visa_type(latest: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Per visa type: current records with an admitted-until date, how many overstay, and the rate."""
+    flags = overstay_flags(latest, arrivals)
+    return flags.groupBy("visatype").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if("overstay").cast("bigint").alias("overstays"),
+    ).withColumn("rate", F.col("overstays") / F.col("records"))
+
+
+def overstay_candidates(latest: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Current records that left after their admitted-until date, or are still in past it."""
+    return overstay_flags(latest, arrivals).where("overstay").select(
+        "cicid", "admitted_until", "departure_date", "days_over"
     )
 
 
@@ -403,3 +437,46 @@ b AS (
 )""", body="""
 SELECT b.state_code, l.state, b.arrivals FROM b LEFT JOIN listed AS l ON b.state_code = l.code
 """)
+
+STAY_LENGTH_BY_COUNTRY_SQL = with_ctes(FACT_ARRIVALS_CTE, *CATALOG_AND_CODES, """
+s AS (
+  SELECT country_code_cit, departure_date - arrival_date AS stay FROM fact_arrivals
+  WHERE arrival_date IS NOT NULL AND departure_date IS NOT NULL AND departure_date >= arrival_date
+)""", """
+r AS (
+  SELECT country_code_cit, stay, row_number() OVER (PARTITION BY country_code_cit ORDER BY stay) AS rn,
+    count(*) OVER (PARTITION BY country_code_cit) AS n FROM s
+)""", """
+stats AS (
+  SELECT country_code_cit, max(n) AS stays, avg(stay) AS mean_days,
+    CAST(min(CASE WHEN rn >= ceil(0.5 * n) THEN stay END) AS INTEGER) AS median_days,
+    CAST(min(CASE WHEN rn >= ceil(0.9 * n) THEN stay END) AS INTEGER) AS p90_days
+  FROM r GROUP BY country_code_cit
+)""", body="""
+SELECT s.country_code_cit, l.country, s.stays, s.mean_days, s.median_days, s.p90_days
+FROM stats AS s
+LEFT JOIN (SELECT code, min(country) AS country FROM code_country WHERE code IS NOT NULL GROUP BY 1) AS l
+  ON s.country_code_cit = l.code
+""")
+
+OVERSTAY_RATE_BY_VISA_TYPE_SQL = with_ctes(LATEST_CTE, """
+t AS (
+  SELECT visatype,
+    CASE WHEN regexp_full_match(dtaddto, '[0-9]{8}') THEN CAST(try_strptime(dtaddto, '%m%d%Y') AS DATE) END
+      AS admitted_until,
+    CASE WHEN NOT isnan(depdate) AND depdate >= -137774 AND depdate < 2936550
+         THEN DATE '1960-01-01' + CAST(floor(depdate) AS INTEGER) END AS departure_date
+  FROM latest
+)""", """
+e AS (
+  SELECT max(CASE WHEN NOT isnan(arrdate) AND arrdate >= -137774 AND arrdate < 2936550
+                  THEN DATE '1960-01-01' + CAST(floor(arrdate) AS INTEGER) END) AS data_end
+  FROM arrivals
+)""", body="""
+SELECT visatype, count(*) AS records,
+  count(*) FILTER (WHERE departure_date > admitted_until
+                   OR (departure_date IS NULL AND admitted_until < data_end)) AS overstays,
+  CAST(count(*) FILTER (WHERE departure_date > admitted_until
+                   OR (departure_date IS NULL AND admitted_until < data_end)) AS DOUBLE) / count(*) AS rate
+FROM t, e WHERE admitted_until IS NOT NULL GROUP BY visatype
+""")
