@@ -14,10 +14,19 @@ from pyspark.sql import SparkSession
 # Settings a production session should carry; callers own their session, so
 # ``configure`` only fills in what is unset.
 RECOMMENDED_CONF = {
+    # Adaptive execution: coalesce small shuffle partitions, split skewed ones
+    # (a port or state holding a large share of rows) and switch joins to
+    # broadcast when a side turns out small at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    # Loads replace single extract partitions explicitly; everything else overwrites whole tables.
     "spark.sql.sources.partitionOverwriteMode": "static",
+    # Streaming deduplication keeps every record key: keep that state on disk.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
 }
 
