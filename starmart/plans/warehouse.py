@@ -9,6 +9,8 @@ task), converts with native expressions, and appends its surrogate id last.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -189,23 +191,30 @@ def write_warehouse_table(df: DataFrame, output_root: str, name: str) -> None:
         write_table(ordered, path)
 
 
-def build_warehouse(spark: SparkSession, source_root: str, output_root: str) -> DataFrame:
+def build_warehouse(
+    spark: SparkSession, source_root: str, output_root: str, parallel_writes: int = 4
+) -> DataFrame:
     """Build, write and count the ten warehouse tables.
 
     Reads ``arrivals``, ``label_lines`` and ``demographics`` under
     ``source_root`` and writes each table to ``output_root/<name>``, replacing
-    earlier content, the fact table one folder per state code.  Every table is
-    overwritten in full, so a rerun after a failure leaves complete tables.
-    Returns ``(table_name, row_count)`` counted from the written tables, in one
-    job that unions ten small aggregates.
+    earlier content, the fact table one folder per state code.  The ten writes
+    are independent Spark jobs and are submitted from ``parallel_writes``
+    threads, so small code-table jobs run alongside the large arrival ones
+    instead of queueing behind them.  Every table is overwritten in full, so a
+    rerun after a failure leaves complete tables; a failed write is raised
+    after the others finish.  Returns ``(table_name, row_count)`` counted from
+    the written tables, in one job that unions ten small aggregates.
     """
     tables = build_tables(
         read_source(spark, source_root, "arrivals"),
         read_source(spark, source_root, "label_lines"),
         read_source(spark, source_root, "demographics"),
     )
-    for name, df in tables.items():
-        write_warehouse_table(df, output_root, name)
+    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+        futures = [pool.submit(write_warehouse_table, df, output_root, name) for name, df in tables.items()]
+    for future in futures:
+        future.result()
     return warehouse_row_counts(spark, output_root)
 
 
