@@ -274,6 +274,11 @@ def daily_arrivals_rolling(spark: SparkSession, root: str) -> DataFrame:
     return arr.daily_arrivals_rolling(fact(spark, root))
 
 
+def port_peak_days(spark: SparkSession, root: str) -> DataFrame:
+    """Days with unusually many arrivals at a port against its trailing 28 days."""
+    return arr.port_peak_days(fact(spark, root))
+
+
 def port_monthly_rank(spark: SparkSession, root: str) -> DataFrame:
     """The ten busiest ports of each month."""
     return arr.port_monthly_rank(fact(spark, root))

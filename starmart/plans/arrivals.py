@@ -202,6 +202,52 @@ def daily_arrivals_rolling(fact: DataFrame) -> DataFrame:
     )
 
 
+def port_peak_days(fact: DataFrame, days: int = 28, sigmas: int = 3, min_arrivals: int = 10) -> DataFrame:
+    """Days whose arrivals at a port exceed the port's trailing mean by ``sigmas`` standard deviations.
+
+    The trailing window is the ``days`` calendar days before the day; days
+    without arrivals count as 0, which range-window sums give for free (no
+    calendar is materialised).  A port needs a full window of history that is
+    not constant, and the day at least ``min_arrivals`` arrivals, so a sparse
+    port's single arrival after empty weeks is not a peak.  The
+    test ``a > mean + k * std`` is decided exactly in integers as
+    ``28a - S > 0`` and ``(28a - S)**2 > k**2 * (28Q - S**2)`` for window sum
+    ``S`` and sum of squares ``Q``.
+    """
+    daily = (
+        fact.where(F.col("city_code").isNotNull() & F.col("arrival_date").isNotNull())
+        .groupBy("city_code", "arrival_date")
+        .agg(F.count(F.lit(1)).alias("arrivals"))
+    )
+    day = F.unix_date("arrival_date")
+    before = Window.partitionBy("city_code").orderBy(day).rangeBetween(-days, -1)
+    history = Window.partitionBy("city_code")
+    windowed = daily.select(
+        "city_code",
+        "arrival_date",
+        "arrivals",
+        F.coalesce(F.sum("arrivals").over(before), F.lit(0)).alias("s"),
+        F.coalesce(F.sum(F.col("arrivals") * F.col("arrivals")).over(before), F.lit(0)).alias("q"),
+        F.min(day).over(history).alias("first_day"),
+    )
+    lead = F.lit(days) * F.col("arrivals") - F.col("s")
+    spread = F.lit(days) * F.col("q") - F.col("s") * F.col("s")
+    peaks = windowed.where(
+        (F.col("first_day") <= day - days)
+        & (F.col("arrivals") >= min_arrivals)
+        & (spread > 0)
+        & (lead > 0)
+        & (lead * lead > F.lit(sigmas * sigmas) * spread)
+    )
+    return peaks.select(
+        "city_code",
+        "arrival_date",
+        "arrivals",
+        (F.col("s") / F.lit(float(days))).alias("trailing_mean"),
+        (F.sqrt(spread.cast("double")) / F.lit(float(days))).alias("trailing_std"),
+    )
+
+
 def port_monthly_rank(fact: DataFrame, top: int = 10) -> DataFrame:
     """The busiest ports of each month by arrivals, ties sharing a rank (so possibly more rows)."""
     monthly = (
@@ -480,3 +526,24 @@ SELECT visatype, count(*) AS records,
                    OR (departure_date IS NULL AND admitted_until < data_end)) AS DOUBLE) / count(*) AS rate
 FROM t, e WHERE admitted_until IS NOT NULL GROUP BY visatype
 """)
+
+PORT_PEAK_DAYS_SQL = with_ctes(FACT_ARRIVALS_CTE, """
+daily AS (
+  SELECT city_code, arrival_date, count(*) AS arrivals FROM fact_arrivals
+  WHERE city_code IS NOT NULL AND arrival_date IS NOT NULL GROUP BY 1, 2
+)""", """
+w AS (
+  SELECT city_code, arrival_date, arrivals,
+    coalesce(sum(arrivals) OVER r, 0) AS s,
+    coalesce(sum(arrivals * arrivals) OVER r, 0) AS q,
+    min(arrival_date) OVER (PARTITION BY city_code) AS first_day
+  FROM daily
+  WINDOW r AS (PARTITION BY city_code ORDER BY arrival_date
+               RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 1 DAYS PRECEDING)
+)""", body="""
+SELECT city_code, arrival_date, arrivals, s / 28.0 AS trailing_mean,
+  sqrt(CAST(28 * q - s * s AS DOUBLE)) / 28.0 AS trailing_std
+FROM w
+WHERE first_day <= arrival_date - 28 AND arrivals >= 10 AND 28 * q - s * s > 0 AND 28 * arrivals - s > 0
+  AND (28 * arrivals - s) * (28 * arrivals - s) > 9 * (28 * q - s * s)
+""")
