@@ -190,13 +190,14 @@ def resent_record_changes(arrivals: DataFrame) -> DataFrame:
 def latest_versions(rows: DataFrame, key: str = "cicid", order: str = "source_file") -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` value.
 
-    ``max_by`` over a struct of all columns is a hash aggregate with map-side
-    combining, so each task ships at most one row per key it saw.  Rows of one
-    key sharing the greatest ``order`` must be equal (copies), so no tie remains.
+    A window numbers each key's rows from the latest down: one shuffle by key
+    and one sort inside each partition.  (An aggregate of the whole row would
+    carry a variable-width buffer, which Spark can only run as a sort-based
+    aggregate, sorting twice.)  Rows of one key sharing the greatest ``order``
+    must be equal (copies), so whichever is numbered first is the answer.
     """
-    others = [c for c in rows.columns if c != key]
-    latest = rows.groupBy(key).agg(F.max_by(F.struct(*others), F.col(order)).alias("__row"))
-    return latest.select(key, *[F.col(f"__row.{c}").alias(c) for c in others])
+    latest_first = Window.partitionBy(key).orderBy(F.desc(order))
+    return rows.withColumn("__r", F.row_number().over(latest_first)).where(F.col("__r") == 1).drop("__r")
 
 
 def merge_latest(current: DataFrame, incoming: DataFrame, key: str = "cicid", order: str = "source_file") -> DataFrame:
