@@ -16,7 +16,18 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.operators import quality
 from starmart.plans import arrivals as arr
-from starmart.plans import approximate, climate, extracts, loads, matching, models, places, ports, warehouse
+from starmart.plans import (
+    approximate,
+    climate,
+    exploration,
+    extracts,
+    loads,
+    matching,
+    models,
+    places,
+    ports,
+    warehouse,
+)
 from starmart.session import scratch_path, table_path
 from starmart.sources import catalog
 from starmart.sources.tables import read_source, read_table
@@ -523,3 +534,109 @@ def city_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
 def port_city_fuzzy_match(spark: SparkSession, root: str) -> DataFrame:
     """Each US port's closest demographics city despite spelling differences."""
     return matching.port_city_fuzzy_match(_port_cities(spark, root), source(spark, root, "demographics"))
+
+
+
+# --- single operators over the sources --------------------------------------------------
+
+def scan_parquet(spark: SparkSession, root: str) -> DataFrame:
+    """The arrivals source read from Parquet with its declared schema."""
+    return source(spark, root, "arrivals")
+
+
+def scan_label_blocks(spark: SparkSession, root: str) -> DataFrame:
+    """Entries of the catalog's value sections."""
+    return catalog.parse_value_sections(source(spark, root, "label_lines"))
+
+
+def scan_label_comments(spark: SparkSession, root: str) -> DataFrame:
+    """Entries of code lists found only inside catalog comments."""
+    return catalog.parse_comment_lists(source(spark, root, "label_lines"))
+
+
+def sink_parquet_overwrite(spark: SparkSession, root: str) -> DataFrame:
+    """A table written over earlier, different content; only the second write is read back."""
+    codes = code_tables(spark, root)
+    return exploration.overwrite_table(
+        spark, codes["code_port"], codes["code_state"], scratch_path(spark, "overwrite")
+    )
+
+
+def project_columns(spark: SparkSession, root: str) -> DataFrame:
+    """The twelve fact fields of every arrival row."""
+    return exploration.project_columns(source(spark, root, "arrivals"))
+
+
+def rename_positional(spark: SparkSession, root: str) -> DataFrame:
+    """The twelve fact fields renamed by position."""
+    return exploration.rename_fact_fields(source(spark, root, "arrivals"))
+
+
+def surrogate_key(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct fact fields with a unique 64-bit id."""
+    return exploration.keyed_distinct_fields(source(spark, root, "arrivals"))
+
+
+def filter_equals(spark: SparkSession, root: str) -> DataFrame:
+    """Temperature rows of the United States."""
+    return exploration.us_readings(source(spark, root, "temperatures"))
+
+
+def filter_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Arrival rows with a flight number."""
+    return exploration.with_flight_number(source(spark, root, "arrivals"))
+
+
+def filter_is_null(spark: SparkSession, root: str) -> DataFrame:
+    """Arrival rows without a flight number."""
+    return exploration.without_flight_number(source(spark, root, "arrivals"))
+
+
+def count_rows(spark: SparkSession, root: str) -> DataFrame:
+    """All arrival rows."""
+    return exploration.count_rows(source(spark, root, "arrivals"))
+
+
+def count_nulls(spark: SparkSession, root: str) -> DataFrame:
+    """Nulls per arrival column."""
+    return exploration.count_nulls(source(spark, root, "arrivals"))
+
+
+def group_count(spark: SparkSession, root: str) -> DataFrame:
+    """Arrival rows per destination state code."""
+    return exploration.group_count(source(spark, root, "arrivals"))
+
+
+def distinct_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct fact fields."""
+    return exploration.distinct_rows(source(spark, root, "arrivals"))
+
+
+def sort_ascending(spark: SparkSession, root: str) -> DataFrame:
+    """US temperature readings by date."""
+    return exploration.readings_by_date(dim_temperature(spark, root))
+
+
+def sas_days_to_date(spark: SparkSession, root: str) -> DataFrame:
+    """Arrival and departure day numbers with their dates."""
+    return exploration.converted_dates(source(spark, root, "arrivals"))
+
+
+def upper_names(spark: SparkSession, root: str) -> DataFrame:
+    """City and state names upper-cased."""
+    return exploration.upper_names(source(spark, root, "demographics"))
+
+
+def split_first_token(spark: SparkSession, root: str) -> DataFrame:
+    """Port labels cut at the first comma."""
+    return exploration.port_first_tokens(code_tables(spark, root)["code_port"])
+
+
+def cast_code_int(spark: SparkSession, root: str) -> DataFrame:
+    """Every catalog code cast to int."""
+    return exploration.code_casts(catalog_entries(spark, root))
+
+
+def join_left_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Every listed port with its arrivals, from a left join of the port list to the counts."""
+    return exploration.port_lookup(fact(spark, root), code_tables(spark, root)["code_port"])

@@ -123,6 +123,21 @@ def parse_label_catalog(lines: DataFrame) -> DataFrame:
     inside the quotes (padding, doubled quotes) is kept.  Lines without ``=``
     give no row, and a missing section simply has no rows.
     """
+    return parse_label_entries(lines).drop("kind")
+
+
+def parse_value_sections(lines: DataFrame) -> DataFrame:
+    """Entries of ``value NAME ... ;`` sections only."""
+    return parse_label_entries(lines).where(F.col("kind") == "value").drop("kind")
+
+
+def parse_comment_lists(lines: DataFrame) -> DataFrame:
+    """Entries of code lists that exist only inside ``/* NAME - ... */`` comments."""
+    return parse_label_entries(lines).where(F.col("kind") == "comment").drop("kind")
+
+
+def parse_label_entries(lines: DataFrame) -> DataFrame:
+    """Entries with ``kind``: ``value`` for value sections, ``comment`` for comment lists."""
     intervals = broadcast_if_small(section_intervals(lines), MAX_BROADCAST_SECTIONS)
     ln = lines.alias("ln")
     iv = intervals.alias("iv")
@@ -143,12 +158,14 @@ def parse_label_catalog(lines: DataFrame) -> DataFrame:
         F.col("ln.file_name").alias("file_name"),
         F.col("ln.line_no").alias("line_no"),
         F.col("iv.section").alias("section"),
+        F.col("iv.kind").alias("kind"),
         content.alias("content"),
     ).where(F.col("content").rlike(ENTRY))
     return with_content.select(
         "file_name",
         "line_no",
         "section",
+        "kind",
         _unquote(F.regexp_extract("content", ENTRY, 1)).alias("code"),
         _unquote(F.regexp_extract("content", ENTRY, 2)).alias("label"),
     )
@@ -206,6 +223,16 @@ PARSE_LABEL_CATALOG_SQL = with_ctes(*CATALOG_AND_CODES, body="""
 SELECT file_name, line_no, section, code, label FROM catalog_entries
 """)
 
+# Entries by the kind of block they sit in (the opener line of their section).
+_KIND_OF_SECTION = """
+SELECT e.file_name, e.line_no, e.section, e.code, e.label FROM catalog_entries AS e
+JOIN cat_state AS s ON e.file_name = s.file_name AND e.line_no = s.line_no
+JOIN cat_open AS o ON o.file_name = s.file_name AND o.open_line = s.open_line
+WHERE o.kind = '{kind}'
+"""
+PARSE_VALUE_SECTIONS_SQL = with_ctes(*CATALOG_AND_CODES, body=_KIND_OF_SECTION.format(kind="value"))
+PARSE_COMMENT_LISTS_SQL = with_ctes(*CATALOG_AND_CODES, body=_KIND_OF_SECTION.format(kind="comment"))
+
 CODE_COUNTRY_SQL = with_ctes(*CATALOG_AND_CODES, body="SELECT code, country FROM code_country")
 CODE_PORT_SQL = with_ctes(*CATALOG_AND_CODES, body="SELECT code, city FROM code_port")
 CODE_STATE_SQL = with_ctes(*CATALOG_AND_CODES, body="SELECT code, state FROM code_state")

@@ -218,3 +218,11 @@ def test_checkpoint_root_comes_from_the_session(spark):
     assert scratch_path(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir").rstrip("/"))
     assert os.environ["TEST_DATA_DIR"]
     assert isinstance(schemas.ARRIVALS, T.StructType)
+
+
+def test_surrogate_key_job_gives_unique_ids(spark, sf001):
+    from starmart import jobs
+
+    df = jobs.surrogate_key(spark, sf001)
+    stats = df.agg(F.count("immigration_id"), F.count_distinct("immigration_id"), F.count(F.lit(1))).first()
+    assert stats[0] == stats[1] == stats[2] == jobs.distinct_rows(spark, sf001).count()
