@@ -24,47 +24,59 @@ from starmart import schemas
 DEFAULT_CHUNK_ROWS = 100_000
 
 
-def _decoder(schema: T.StructType, encoding: str, chunk_rows: int):
+def _raw_schema(schema: T.StructType) -> T.StructType:
+    """What the Python decoder emits: text as bytes, every number as a double."""
+    fields = []
+    for f in schema.fields:
+        if f.name == "source_file" or isinstance(f.dataType, T.StringType):
+            kind = T.StringType() if f.name == "source_file" else T.BinaryType()
+        else:
+            kind = T.DoubleType()
+        fields.append(T.StructField(f.name, kind, True))
+    return T.StructType(fields)
+
+
+def _decoder(schema: T.StructType, chunk_rows: int):
     names = [f.name for f in schema.fields if f.name != "source_file"]
-    kinds = {f.name: f.dataType for f in schema.fields}
 
-    def typed(chunk: pd.DataFrame, source_file: str) -> pd.DataFrame:
+    def raw(chunk: pd.DataFrame, source_file: str) -> pd.DataFrame:
         chunk.columns = [c.lower() for c in chunk.columns]
-        out = {}
-        for name in names:
-            values = chunk[name] if name in chunk.columns else pd.Series([None] * len(chunk), dtype=object)
-            kind = kinds[name]
-            if isinstance(kind, T.LongType):
-                out[name] = pd.to_numeric(values, errors="coerce").round().astype("Int64")
-            elif isinstance(kind, T.IntegerType):
-                out[name] = pd.to_numeric(values, errors="coerce").round().astype("Int32")
-            elif isinstance(kind, T.DoubleType):
-                out[name] = pd.to_numeric(values, errors="coerce").astype("Float64")
-            else:
-                out[name] = values.astype(object).where(values.notna(), None)
-        frame = pd.DataFrame(out)
-        frame["source_file"] = source_file
-        return frame
+        missing = [n for n in names if n not in chunk.columns]
+        for name in missing:
+            chunk[name] = None
+        frame = chunk[names]
+        return frame.assign(source_file=source_file)
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"], strict=True):
                 source_file = path.rstrip("/").rsplit("/", 1)[-1]
-                reader = pd.read_sas(
-                    io.BytesIO(content), format="sas7bdat", encoding=encoding, chunksize=chunk_rows
-                )
+                # No encoding here: text stays bytes and is decoded by Spark, not per value in Python.
+                reader = pd.read_sas(io.BytesIO(content), format="sas7bdat", encoding=None, chunksize=chunk_rows)
                 with reader:
                     for chunk in reader:
-                        yield typed(chunk, source_file)
+                        yield raw(chunk, source_file)
 
     return decode
 
 
+def _typed(column: str, kind: T.DataType, encoding: str) -> F.Column:
+    c = F.col(column)
+    if column == "source_file":
+        return c
+    if isinstance(kind, T.StringType):
+        return F.decode(c, encoding).alias(column)
+    number = F.when(~F.isnan(c), c)
+    if isinstance(kind, T.DoubleType):
+        return number.alias(column)
+    return F.round(number).cast(kind).alias(column)
+
+
 def read_sas_extracts(
     spark: SparkSession,
     path: str,
     schema: T.StructType = schemas.ARRIVALS,
-    encoding: str = "utf-8",
+    encoding: str = "UTF-8",
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
     glob: str = "*.sas7bdat",
 ) -> DataFrame:
@@ -73,7 +85,8 @@ def read_sas_extracts(
     ``source_file`` is the file's base name.  Missing SAS numerics (including
     NaN) become null, character values lose trailing blanks (SAS pads them)
     and an all-blank value is null.  Column names match case-insensitively; a
-    column absent from a file is null.
+    column absent from a file is null.  Python only unpacks the file; text
+    decoding, null handling and casts run as Spark expressions.
     """
     files = (
         spark.read.format("binaryFile")
@@ -82,9 +95,11 @@ def read_sas_extracts(
         .load(path)
         .select("path", "content")
     )
-    # One file per partition, so files decode in parallel however Spark packed them.
-    files = files.repartition(F.col("path"))
-    return files.mapInPandas(_decoder(schema, encoding, chunk_rows), schema)
+    # The scan never splits a file: a file larger than the split size is a task of
+    # its own and small files are spread over the cores, so no shuffle (which
+    # would move the file bytes) is needed for parallelism.
+    raw = files.mapInPandas(_decoder(schema, chunk_rows), _raw_schema(schema))
+    return raw.select(*[_typed(f.name, f.dataType, encoding) for f in schema.fields])
 
 
 def stage_sas_extracts(spark: SparkSession, path: str, out: str, **options) -> DataFrame:
