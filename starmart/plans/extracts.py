@@ -127,40 +127,36 @@ def resent_record_changes(arrivals: DataFrame) -> DataFrame:
     """Records found in more than one extract: versions, first and last extract, changed columns.
 
     A column changed when its values differ among the record's rows, null and
-    NaN counting as values.  Every aggregate buffer is fixed-width, so both
-    aggregates are Tungsten hash aggregates with map-side combining (string
-    ``min``/``max`` or sets would fall back to sorting): extracts are replaced
-    by their rank, numeric columns compare their ``min`` and ``max``, and text
-    columns compare the ``min`` and ``max`` of a 64-bit hash of the value, which
-    misses a change only if two different values of one record collide
-    (probability about 2**-64 per pair).
-
-    Re-sent records are a small share, so they are found first with a narrow
-    aggregate of extract ranks; a semi-join on ``cicid`` keeps only their rows,
-    and the shuffle it needs also clusters the rows for both wide aggregates
-    (per record and extract, then per record), which then run without another
-    exchange.
+    NaN counting as values.  Re-sent records are a small share, so they are
+    found first with a narrow hash aggregate (a record whose extract-name
+    hashes differ); a semi-join on ``cicid`` keeps only their rows, and the
+    shuffle it needs also clusters them for the aggregates that follow.  There
+    every buffer is fixed-width, so Spark runs Tungsten hash aggregates
+    (string ``min``/``max`` would force sorting): numeric columns compare their
+    ``min`` and ``max``, text columns the ``min`` and ``max`` of a 64-bit hash
+    of the value, which misses a change only if two different values of one
+    record collide (probability about 2**-64 per pair).  Versions and the
+    first and last extract names are exact, from the reduced rows.
     """
     columns = sorted(c for c in arrivals.columns if c not in ("source_file", "cicid"))
     numeric = {f.name for f in arrivals.schema.fields if f.dataType.typeName() in ("double", "long", "integer")}
-    ranks = broadcast_if_small(extract_ranks(arrivals))
-    ranked = arrivals.join(ranks, "source_file")
+    file_hash = F.xxhash64("source_file")
     resent = (
-        ranked.groupBy("cicid")
-        .agg(F.min("file_rank").alias("lo"), F.max("file_rank").alias("hi"))
-        .where(F.col("lo") < F.col("hi"))
+        arrivals.groupBy("cicid")
+        .agg(F.min(file_hash).alias("lo"), F.max(file_hash).alias("hi"))
+        .where(F.col("lo") != F.col("hi"))
         .select("cicid")
     )
-    rows = ranked.join(resent, "cicid", "left_semi")
+    rows = arrivals.join(resent, "cicid", "left_semi")
     per_file = [F.count(F.lit(1)).alias("__n")]
     for i, c in enumerate(columns):
         value = F.col(c) if c in numeric else F.xxhash64(F.col(c))
         per_file += [F.min(value).alias(f"__min{i}"), F.max(value).alias(f"__max{i}"), F.count(c).alias(f"__cnt{i}")]
-    files = rows.groupBy("cicid", "file_rank").agg(*per_file)
+    files = rows.groupBy("cicid", "source_file").agg(*per_file)
     per_record = [
         F.count(F.lit(1)).alias("versions"),
-        F.min("file_rank").alias("__first"),
-        F.max("file_rank").alias("__last"),
+        F.min("source_file").alias("first_extract"),
+        F.max("source_file").alias("last_extract"),
         F.sum("__n").alias("__n"),
     ]
     for i in range(len(columns)):
@@ -178,12 +174,8 @@ def resent_record_changes(arrivals: DataFrame) -> DataFrame:
         )
         for i, c in enumerate(columns)
     ]
-    first = ranks.select(F.col("file_rank").alias("__first"), F.col("source_file").alias("first_extract"))
-    last = ranks.select(F.col("file_rank").alias("__last"), F.col("source_file").alias("last_extract"))
-    return (
-        grouped.join(first, "__first")
-        .join(last, "__last")
-        .select("cicid", "versions", "first_extract", "last_extract", F.array_compact(F.array(*flags)).alias("changed"))
+    return grouped.select(
+        "cicid", "versions", "first_extract", "last_extract", F.array_compact(F.array(*flags)).alias("changed")
     )
 
 
