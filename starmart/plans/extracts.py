@@ -7,8 +7,6 @@ these jobs measure that and derive one current row per record.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -285,94 +283,3 @@ def stratified_sample(
         "sample_weight",
         F.when(F.col("__n") <= exact_up_to, F.col("__n") / F.ceil(F.col("__n") * fraction)).otherwise(1.0 / fraction),
     ).drop("__h", "__n", "__s")
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    """Union DataFrames of equal columns by name."""
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
-# --- reference SQL (DuckDB) stating each result over the raw tables -------------
-
-_SOURCE_COLUMNS = [f.name for f in schemas.ARRIVALS.fields if f.name != "source_file"]
-
-PROFILE_TABLE_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{f.name}' AS column_name, '{f.dataType.simpleString()}' AS data_type, "
-    f"count(*) AS row_count, count({f.name}) AS non_null_count FROM arrivals"
-    for f in schemas.ARRIVALS.fields
-)
-
-EXTRACT_NULL_REPORT_SQL = "\nUNION ALL\n".join(
-    f"SELECT source_file, '{c}' AS column_name, count(*) AS row_count, "
-    f"count(*) FILTER (WHERE {c} IS NULL) AS null_count FROM arrivals GROUP BY source_file"
-    for c in _SOURCE_COLUMNS
-)
-
-EXTRACT_INGEST_REPORT_SQL = """
-WITH pairs AS (SELECT DISTINCT cicid, source_file FROM arrivals),
-firsts AS (SELECT cicid, min(source_file) AS first_file FROM pairs GROUP BY 1),
-rec AS (
-  SELECT p.source_file, count(*) AS records, count(*) FILTER (WHERE p.source_file > f.first_file) AS resent
-  FROM pairs AS p JOIN firsts AS f USING (cicid) GROUP BY 1
-),
-raw AS (
-  SELECT source_file, count(*) AS rows,
-    count(*) FILTER (WHERE
-      (CASE WHEN NOT isnan(arrdate) AND arrdate >= -137774 AND arrdate < 2936550
-            THEN DATE '1960-01-01' + CAST(floor(arrdate) AS INTEGER) END)
-      < make_date(CAST(regexp_extract(source_file, '(\\d{4})_(\\d{2})', 1) AS INTEGER),
-                  CAST(regexp_extract(source_file, '(\\d{4})_(\\d{2})', 2) AS INTEGER), 1)) AS late
-  FROM arrivals GROUP BY 1
-)
-SELECT raw.source_file, rows, records, rows - records AS repeats, resent, late
-FROM raw LEFT JOIN rec USING (source_file)
-"""
-
-COUNT_ARRIVALS_SQL = """
-SELECT count(*) AS rows, (SELECT count(*) FROM (SELECT DISTINCT * FROM arrivals) AS d) AS distinct_rows,
-  count(DISTINCT cicid) AS distinct_cicid
-FROM arrivals
-"""
-
-_CHANGED = ", ".join(
-    f"CASE WHEN count(DISTINCT {c}) + CAST(count(*) FILTER (WHERE {c} IS NULL) > 0 AS INTEGER) > 1 "
-    f"THEN '{c}' END"
-    for c in sorted(c for c in _SOURCE_COLUMNS if c != "cicid")
-)
-
-RESENT_RECORD_CHANGES_SQL = f"""
-SELECT cicid, count(DISTINCT source_file) AS versions, min(source_file) AS first_extract,
-  max(source_file) AS last_extract,
-  list_filter([{_CHANGED}], lambda x: x IS NOT NULL) AS changed
-FROM arrivals GROUP BY cicid HAVING count(DISTINCT source_file) > 1
-"""
-
-UPSERT_ARRIVALS_LATEST_SQL = with_ctes(LATEST_CTE, body="SELECT * FROM latest")
-
-QUARANTINE_BAD_ARRIVALS_SQL = with_ctes(*CATALOG_AND_CODES, """
-flags AS (
-  SELECT a.cicid, a.source_file,
-    (a.i94cit IS NOT NULL AND NOT EXISTS (SELECT 1 FROM code_country AS c WHERE c.code = a.i94cit))
-      OR (a.i94res IS NOT NULL AND NOT EXISTS (SELECT 1 FROM code_country AS c WHERE c.code = a.i94res))
-      AS country_unlisted,
-    (a.arrdate IS NOT NULL AND NOT (NOT isnan(a.arrdate) AND a.arrdate >= -137774 AND a.arrdate < 2936550))
-      OR (a.depdate IS NOT NULL AND NOT (NOT isnan(a.depdate) AND a.depdate >= -137774 AND a.depdate < 2936550))
-      AS date_invalid,
-    (NOT isnan(a.arrdate) AND a.arrdate >= -137774 AND a.arrdate < 2936550)
-      AND (NOT isnan(a.depdate) AND a.depdate >= -137774 AND a.depdate < 2936550)
-      AND floor(a.depdate) < floor(a.arrdate) AS departure_before_arrival,
-    a.i94port IS NULL OR NOT EXISTS (SELECT 1 FROM code_port AS p WHERE p.code = a.i94port) AS port_unlisted,
-    a.i94addr IS NOT NULL AND NOT EXISTS (SELECT 1 FROM code_state AS s WHERE s.code = a.i94addr)
-      AS state_unlisted
-  FROM arrivals AS a
-)""", body="""
-SELECT cicid, source_file, reasons FROM (
-  SELECT cicid, source_file, list_filter([
-    CASE WHEN country_unlisted THEN 'country_unlisted' END,
-    CASE WHEN date_invalid THEN 'date_invalid' END,
-    CASE WHEN departure_before_arrival THEN 'departure_before_arrival' END,
-    CASE WHEN port_unlisted THEN 'port_unlisted' END,
-    CASE WHEN state_unlisted THEN 'state_unlisted' END], lambda x: x IS NOT NULL) AS reasons
-  FROM flags
-) AS r WHERE len(reasons) > 0
-""")

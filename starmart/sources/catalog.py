@@ -38,7 +38,6 @@ OUTER_SPACE = r"^\s+|\s+$"
 # One pair of enclosing single quotes.
 ENCLOSING_QUOTES = r"(?s)^'(.*)'$"
 
-ENTRY_COLUMNS = ["file_name", "line_no", "section", "code", "label"]
 # Upper bound on section intervals that may be broadcast to every task.
 MAX_BROADCAST_SECTIONS = 100_000
 

@@ -24,14 +24,6 @@ def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(root, f"{name}.parquet"))
 
 
-def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read any Parquet dataset, with a schema when one is declared."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Replace the dataset at ``path`` with ``df``.
 
@@ -61,13 +53,3 @@ def try_read_table(spark: SparkSession, root: str, name: str) -> DataFrame | Non
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return None
         raise
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    """An empty DataFrame of ``schema``."""
-    return spark.createDataFrame([], schema)
-
-
-def with_source_file(df: DataFrame, column: str = "source_file") -> DataFrame:
-    """Add the base name of the file each row was read from."""
-    return df.withColumn(column, F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1))

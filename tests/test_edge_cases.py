@@ -226,3 +226,15 @@ def test_surrogate_key_job_gives_unique_ids(spark, sf001):
     df = jobs.surrogate_key(spark, sf001)
     stats = df.agg(F.count("immigration_id"), F.count_distinct("immigration_id"), F.count(F.lit(1))).first()
     assert stats[0] == stats[1] == stats[2] == jobs.distinct_rows(spark, sf001).count()
+
+
+def test_quarantine_splits_every_row_once(spark, sf001):
+    from starmart import jobs
+    from starmart.plans import extracts
+
+    arrivals = jobs.source(spark, sf001, "arrivals")
+    codes = jobs.code_tables(spark, sf001)
+    flagged = extracts.quarantine_flags(arrivals, codes["code_port"], codes["code_state"], codes["code_country"])
+    clean = extracts.clean_rows(flagged)
+    assert clean.columns == arrivals.columns
+    assert clean.count() + extracts.quarantined(flagged).count() == arrivals.count()
