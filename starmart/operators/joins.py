@@ -19,19 +19,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
-
-
-def lookup(
-    facts: DataFrame,
-    codes: DataFrame,
-    fact_column: str,
-    code_column: str,
-    label_column: str,
-    alias: str,
-) -> DataFrame:
-    """Left-join one label onto ``facts``; unmatched and null codes get a null label.
-
-    ``codes`` must be unique on ``code_column`` so no fact row is repeated.
-    """
-    small = codes.select(F.col(code_column).alias(f"__{alias}_code"), F.col(label_column).alias(alias))
-    return facts.join(small, facts[fact_column] == small[f"__{alias}_code"], "left").drop(f"__{alias}_code")
