@@ -64,24 +64,20 @@ def extract_month_start(source_file) -> F.Column:
 def extract_ingest_report(arrivals: DataFrame) -> DataFrame:
     """Per extract: rows, distinct records, repeats, records re-sent from earlier extracts, late rows.
 
-    The record side is computed on ``(cicid, source_file)`` pairs hash-partitioned
-    by ``cicid`` once; the distinct, the first-extract lookup and the join all
-    reuse that partitioning, so there is a single shuffle of the pairs.
+    The record side works on distinct ``(cicid, source_file)`` pairs: the
+    distinct's map-side partial aggregation collapses repeats before any
+    shuffle, so a heavily repeated record is one pair, and a window over each
+    record's few pairs finds its first extract.
     """
     arrival_date = sas_date("arrdate")
     per_file = arrivals.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(arrival_date < extract_month_start(F.col("source_file"))).cast("bigint").alias("late"),
     )
-    pairs = (
-        arrivals.select("cicid", "source_file")
-        .repartition("cicid")
-        .distinct()
-    )
-    first = pairs.groupBy("cicid").agg(F.min("source_file").alias("first_file"))
+    pairs = arrivals.select("cicid", "source_file").distinct()
+    first = pairs.withColumn("first_file", F.min("source_file").over(Window.partitionBy("cicid")))
     records = (
-        pairs.join(first, "cicid")
-        .groupBy("source_file")
+        first.groupBy("source_file")
         .agg(
             F.count(F.lit(1)).alias("records"),
             F.count_if(F.col("source_file") > F.col("first_file")).cast("bigint").alias("resent"),
@@ -180,14 +176,17 @@ def resent_record_changes(arrivals: DataFrame) -> DataFrame:
 def latest_versions(rows: DataFrame, key: str = "cicid", order: str = "source_file") -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` value.
 
-    A window numbers each key's rows from the latest down: one shuffle by key
-    and one sort inside each partition.  (An aggregate of the whole row would
-    carry a variable-width buffer, which Spark can only run as a sort-based
-    aggregate, sorting twice.)  Rows of one key sharing the greatest ``order``
-    must be equal (copies), so whichever is numbered first is the answer.
+    Copies are collapsed first with a distinct, whose map-side partial
+    aggregation turns any number of copies in a task into one row, so a record
+    sent thousands of times cannot become one hot window partition.  A window
+    then numbers each key's remaining versions from the latest down (one
+    shuffle by key, one sort); an aggregate of whole rows would carry a
+    variable-width buffer and run as a sort-based aggregate, sorting twice.
+    Rows of one key sharing the greatest ``order`` must be equal (copies).
     """
     latest_first = Window.partitionBy(key).orderBy(F.desc(order))
-    return rows.withColumn("__r", F.row_number().over(latest_first)).where(F.col("__r") == 1).drop("__r")
+    versions = rows.distinct()
+    return versions.withColumn("__r", F.row_number().over(latest_first)).where(F.col("__r") == 1).drop("__r")
 
 
 def merge_latest(current: DataFrame, incoming: DataFrame, key: str = "cicid", order: str = "source_file") -> DataFrame:
