@@ -113,16 +113,25 @@ def section_intervals(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_label_catalog(lines: DataFrame) -> DataFrame:
+def parse_label_catalog(lines: DataFrame, clean: bool = False) -> DataFrame:
     """Every ``code = label`` entry of every section of every catalog file.
 
     Returns ``file_name, line_no, section, code, label``.  Section names are
     lower-cased without a leading ``$``.  Code and label lose outer blanks, tabs
     and carriage returns, then one pair of enclosing single quotes; what is
-    inside the quotes (padding, doubled quotes) is kept.  Lines without ``=``
-    give no row, and a missing section simply has no rows.
+    inside the quotes (padding, doubled quotes) is kept.  With ``clean`` the
+    text inside the quotes is also trimmed and ``''`` becomes ``'``.  Lines
+    without ``=`` give no row, and a missing section simply has no rows.
     """
-    return parse_label_entries(lines).drop("kind")
+    entries = parse_label_entries(lines).drop("kind")
+    if not clean:
+        return entries
+    return entries.select(
+        "file_name",
+        "line_no",
+        "section",
+        *[F.regexp_replace(F.regexp_replace(c, OUTER_SPACE, ""), "''", "'").alias(c) for c in ("code", "label")],
+    )
 
 
 def parse_value_sections(lines: DataFrame) -> DataFrame:

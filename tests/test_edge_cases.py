@@ -54,6 +54,12 @@ def test_padding_doubled_quotes_tabs_and_crlf_are_kept_inside_quotes(spark):
     assert entries(spark, text) == [("i94prtl", "A ", "O''HARA, XX  "), ("i94prtl", "007", "ZERO")]
 
 
+def test_clean_option_trims_and_unescapes(spark):
+    text = "value $i94prtl\r\n\t'A '\t=\t'O''HARA, XX  '\r\n;\r"
+    parsed = catalog.parse_label_catalog(lines_df(spark, text), clean=True).collect()
+    assert [(r.code, r.label) for r in parsed] == [("A", "O'HARA, XX")]
+
+
 def test_catalog_text_files_read_as_numbered_lines(spark, tmp_path):
     folder = tmp_path / "catalog"
     folder.mkdir()
