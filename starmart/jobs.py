@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import schemas
-from starmart.operators import quality
+from starmart.operators import quality, snapshots
 from starmart.plans import arrivals as arr
 from starmart.plans import (
     approximate,
@@ -416,10 +416,16 @@ def resent_record_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_arrivals_latest(spark: SparkSession, root: str) -> DataFrame:
-    """One current row per record, merged from all extracts, stored and read back."""
-    out = scratch_path(spark, "arrivals_latest")
-    latest(spark, root).write.mode("overwrite").parquet(out)
-    return spark.read.schema(schemas.ARRIVALS).parquet(out).select(*schemas.ARRIVALS.fieldNames())
+    """One current row per record, merged from the extracts into a keyed table and read back.
+
+    All extracts go in as one merge (the same table as merging them one by one
+    in any order); the keyed table is a snapshot plus an append-only log, so a
+    merge stopped part-way leaves the previous snapshot current and replaying
+    it changes nothing.
+    """
+    table = scratch_path(spark, "arrivals_latest")
+    snapshots.merge_batch(spark, table, source(spark, root, "arrivals"), batch_id=0)
+    return snapshots.read_current(spark, table, schemas.ARRIVALS)
 
 
 def monthly_arrivals_load(spark: SparkSession, root: str) -> DataFrame:

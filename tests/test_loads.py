@@ -56,3 +56,12 @@ def test_latest_versions_keep_the_latest_extract(spark):
     got = sorted(tuple(r) for r in extracts.latest_versions(rows).collect())
     assert got == [(1, "b", "f3"), (2, "c", "f2")]
     assert schemas.ARRIVALS["cicid"].dataType.simpleString() == "bigint"
+
+
+def test_replaying_a_merge_changes_nothing(spark, sf001):
+    arrivals = jobs.source(spark, sf001, "arrivals")
+    root = scratch_path(spark, "keyed_replay_test")
+    snapshots.merge_batch(spark, root, arrivals, 0)
+    first = _bag(snapshots.read_current(spark, root, arrivals.schema))
+    snapshots.merge_batch(spark, root, arrivals, 0)
+    assert _bag(snapshots.read_current(spark, root, arrivals.schema)) == first
