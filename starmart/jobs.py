@@ -440,7 +440,13 @@ def monthly_arrivals_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_arrivals(spark: SparkSession, root: str) -> DataFrame:
-    """Arrival rows breaking a validation rule, with reasons; clean rows written alongside."""
+    """Arrival rows breaking a validation rule, with reasons; clean rows written alongside.
+
+    One pass writes every row once, partitioned by ``is_clean``: the
+    ``is_clean=false`` folder is the quarantine table (rows and their
+    reasons) and ``is_clean=true`` holds the clean rows with their columns
+    unchanged, so clean plus quarantined is always the input row count.
+    """
     codes = code_tables(spark, root)
     flagged = extracts.quarantine_flags(
         source(spark, root, "arrivals"), codes["code_port"], codes["code_state"], codes["code_country"]
