@@ -290,6 +290,11 @@ def port_peak_days(spark: SparkSession, root: str) -> DataFrame:
     return arr.port_peak_days(fact(spark, root))
 
 
+def port_weekday_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals per port and weekday with each weekday's share."""
+    return arr.port_weekday_profile(fact(spark, root))
+
+
 def port_monthly_rank(spark: SparkSession, root: str) -> DataFrame:
     """The ten busiest ports of each month."""
     return arr.port_monthly_rank(fact(spark, root))

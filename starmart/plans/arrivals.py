@@ -248,6 +248,21 @@ def port_peak_days(fact: DataFrame, days: int = 28, sigmas: int = 3, min_arrival
     )
 
 
+def port_weekday_profile(fact: DataFrame) -> DataFrame:
+    """Arrivals per port and weekday (1 = Sunday ... 7 = Saturday) and each weekday's share of the port.
+
+    Counts are partial aggregates per (port, weekday); the port totals come from
+    a window over each port's at most seven rows.
+    """
+    counts = (
+        fact.where(F.col("city_code").isNotNull() & F.col("arrival_date").isNotNull())
+        .groupBy("city_code", F.dayofweek("arrival_date").alias("weekday"))
+        .agg(F.count(F.lit(1)).alias("arrivals"))
+    )
+    port_total = F.sum("arrivals").over(Window.partitionBy("city_code"))
+    return counts.select("city_code", "weekday", "arrivals", (F.col("arrivals") / port_total).alias("share"))
+
+
 def port_monthly_rank(fact: DataFrame, top: int = 10) -> DataFrame:
     """The busiest ports of each month by arrivals, ties sharing a rank (so possibly more rows)."""
     monthly = (
@@ -547,3 +562,9 @@ FROM w
 WHERE first_day <= arrival_date - 28 AND arrivals >= 10 AND 28 * q - s * s > 0 AND 28 * arrivals - s > 0
   AND (28 * arrivals - s) * (28 * arrivals - s) > 9 * (28 * q - s * s)
 """)
+
+PORT_WEEKDAY_PROFILE_SQL = with_ctes(FACT_ARRIVALS_CTE, body="""
+SELECT city_code, weekday, arrivals, CAST(arrivals AS DOUBLE) / sum(arrivals) OVER (PARTITION BY city_code) AS share
+FROM (SELECT city_code, CAST(dayofweek(arrival_date) + 1 AS INTEGER) AS weekday, count(*) AS arrivals
+      FROM fact_arrivals WHERE city_code IS NOT NULL AND arrival_date IS NOT NULL GROUP BY 1, 2) AS c
+""")
