@@ -220,7 +220,11 @@ PROFILE_FEATURES = ["median_age", "average_household_size", "foreign_born_share"
 
 
 def city_profiles(demographics: DataFrame) -> DataFrame:
-    """One row per city (normalised name and state) with its three profile figures."""
+    """One row per city (normalised name and state) with its three profile figures.
+
+    Figures repeat on every race row, so each is the city's largest value; a
+    city missing any figure (or with no population) is left out of clustering.
+    """
     per_city = demographics.groupBy(city_key("city").alias("city"), "state_code").agg(
         F.max("median_age").alias("median_age"),
         F.max("average_household_size").alias("average_household_size"),
