@@ -6,10 +6,17 @@ import math
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from starmart import jobs
+from tests.conftest import data_dir
+
+SCALES = ["sf0.01", "odd"]
 
 
-def test_distinct_admissions_within_five_percent(spark, sf001):
+@pytest.mark.parametrize("scale", SCALES)
+def test_distinct_admissions_within_five_percent(spark, scale):
+    sf001 = data_dir(scale)
     got = {r.i94port: r.admissions for r in jobs.approx_distinct_admissions(spark, sf001).collect()}
     exact = {
         r.i94port: r.n
@@ -23,7 +30,9 @@ def test_distinct_admissions_within_five_percent(spark, sf001):
         assert abs(got[port] - n) <= 0.05 * n, (port, got[port], n)
 
 
-def test_stay_percentiles_within_one_percent_of_rank(spark, sf001):
+@pytest.mark.parametrize("scale", SCALES)
+def test_stay_percentiles_within_one_percent_of_rank(spark, scale):
+    sf001 = data_dir(scale)
     got = {r.visa: r for r in jobs.approx_stay_percentiles(spark, sf001).collect()}
     from starmart.plans.arrivals import stays
 
@@ -42,7 +51,9 @@ def test_stay_percentiles_within_one_percent_of_rank(spark, sf001):
             assert min(abs(r - exact_rank) for r in ranks) <= 0.01 * n, (visa, p)
 
 
-def test_busiest_ports_share_bounds(spark, sf001):
+@pytest.mark.parametrize("scale", SCALES)
+def test_busiest_ports_share_bounds(spark, scale):
+    sf001 = data_dir(scale)
     got = {r.i94port: r.rows for r in jobs.approx_busiest_ports(spark, sf001).collect()}
     rows = jobs.source(spark, sf001, "arrivals").where(F.col("i94port").isNotNull())
     total = rows.count()
