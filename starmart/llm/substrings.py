@@ -122,8 +122,8 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
     return np.concatenate(done)
 
 
-def held_earlier(stretches: list[bytes], owners: np.ndarray) -> np.ndarray:
-    """For each window of the stretches, in order, whether a stretch with a smaller owner holds it."""
+def lowest_owners(stretches: list[bytes], owners: np.ndarray) -> np.ndarray:
+    """For each window of the stretches, in order, the smallest owner of a stretch that holds it."""
     data = np.frombuffer(b"".join(stretches), np.uint8)
     sizes = np.array([len(s) for s in stretches], np.int64)
     starts = np.cumsum(sizes) - sizes
@@ -139,10 +139,9 @@ def held_earlier(stretches: list[bytes], owners: np.ndarray) -> np.ndarray:
         common &= key[1:] == key[:-1]
     groups = np.flatnonzero(np.append(True, ~common))
     own = owners[owner[order]]
-    lowest = np.repeat(np.minimum.reduceat(own, groups), np.diff(np.append(groups, len(order))))
-    found = np.zeros(len(data), bool)
-    found[order] = lowest < own
-    return found[windows]
+    lowest = np.empty(len(data), np.int64)
+    lowest[order] = np.repeat(np.minimum.reduceat(own, groups), np.diff(np.append(groups, len(order))))
+    return lowest[windows]
 
 
 class Block:
@@ -200,6 +199,14 @@ def _messages(block: list, bucket: list, stage: int, payload: list[bytes]) -> pa
     })
 
 
+def _packed(data: bytes) -> bytes:
+    return np.int64(len(data)).tobytes() + pa.compress(data, "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int(np.frombuffer(data, np.int64, 1)[0]), "zstd", asbytes=True)
+
+
 def _by_bucket(key: np.ndarray, buckets: int) -> list[tuple[int, np.ndarray]]:
     """Positions of the keys of each bucket."""
     bucket = (key % np.uint64(buckets)).astype(np.int64)
@@ -229,9 +236,11 @@ def _steps(buckets: int) -> tuple[Callable, Callable, Callable, Callable, Callab
 
     def match(messages: pa.Table) -> pa.Table:
         keys = [np.frombuffer(p, np.uint64) for p in messages["payload"].to_pylist()]
-        values, counts = np.unique(np.concatenate(keys), return_counts=True)
-        shared = values[counts > 1]
-        found = [k[np.isin(k, shared)].tobytes() for k in keys]
+        every = np.concatenate(keys)
+        _, place, counts = np.unique(every, return_inverse=True, return_counts=True)
+        shared = counts[place] > 1
+        ends = np.cumsum([len(k) for k in keys])
+        found = [every[e - len(k) : e][shared[e - len(k) : e]].tobytes() for k, e in zip(keys, ends)]
         return _messages(messages["block"].to_pylist(), messages["bucket"].to_pylist(), 1, found)
 
     def send(docs: pa.Table, messages: pa.Table) -> pa.Table:
@@ -245,22 +254,31 @@ def _steps(buckets: int) -> tuple[Callable, Callable, Callable, Callable, Callab
         for _, at in parts:
             own = [texts[i] for i in at]
             sizes = np.array([len(x) for x in own], np.int64)
-            payload.append(b"".join([np.int64(len(own)).tobytes(), sizes.tobytes(), lowest[at].tobytes(), *own]))
+            payload.append(_packed(b"".join([np.int64(len(own)).tobytes(), sizes.tobytes(), lowest[at].tobytes(), *own])))
         return _messages([docs["block"][0].as_py()] * len(parts), [b for b, _ in parts], 2, payload)
 
     def compare(messages: pa.Table) -> pa.Table:
-        stretches, owners, windows = [], [], []
-        for payload in messages["payload"].to_pylist():
+        # Most stretches come from several blocks: each distinct one is sorted once.
+        numbers: dict[bytes, int] = {}
+        number, owners = [], []
+        for payload in map(_unpacked, messages["payload"].to_pylist()):
             count = int(np.frombuffer(payload, np.int64, 1)[0])
             sizes = np.frombuffer(payload, np.int64, count, 8)
             owners.append(np.frombuffer(payload, np.int64, count, 8 + 8 * count))
             ends = np.cumsum(sizes) + 8 + 16 * count
-            stretches += [payload[b - n : b] for b, n in zip(ends.tolist(), sizes.tolist())]
-            windows.append(int((sizes - LENGTH + 1).sum()))
-        bits = np.split(held_earlier(stretches, np.concatenate(owners)), np.cumsum(windows)[:-1])
-        return _messages(
-            messages["block"].to_pylist(), messages["bucket"].to_pylist(), 3, [np.packbits(b).tobytes() for b in bits]
-        )
+            found = [numbers.setdefault(payload[b - n : b], len(numbers)) for b, n in zip(ends.tolist(), sizes.tolist())]
+            number.append(np.array(found, np.int64))
+        first = np.full(len(numbers), np.iinfo(np.int64).max)
+        np.minimum.at(first, np.concatenate(number), np.concatenate(owners))
+        stretches = list(numbers)
+        lowest = lowest_owners(stretches, first)
+        windows = np.array([len(s) - LENGTH + 1 for s in stretches], np.int64)
+        starts = np.cumsum(windows) - windows
+        bits = [
+            np.packbits(lowest[ragged_ranges(starts[n], windows[n])] < np.repeat(own, windows[n])).tobytes()
+            for n, own in zip(number, owners)
+        ]
+        return _messages(messages["block"].to_pylist(), messages["bucket"].to_pylist(), 3, bits)
 
     def cut(docs: pa.Table, messages: pa.Table) -> pa.Table:
         block = Block(docs)
@@ -305,7 +323,7 @@ def remove_repeated_bytes(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Da
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = int(total // block_bytes) + 1
-    announce, match, send, compare, cut = _steps(blocks)
+    announce, match, send, compare, cut = _steps(blocks // 4 + 1)
     rows = docs.select(
         F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"), "doc_id",
         F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("place"), "text",
