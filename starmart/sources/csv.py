@@ -54,6 +54,7 @@ def read_csv_typed(
         .option("header", True)
         .option("enforceSchema", False)
         .option("sep", sep)
+        .option("escape", '"')  # a quote inside a quoted value is doubled
         .option("mode", "FAILFAST")
         .option("dateFormat", "yyyy-MM-dd")
         .csv(path)
