@@ -88,21 +88,17 @@ def section_intervals(lines: DataFrame) -> DataFrame:
     ahead = Window.partitionBy("file_name").orderBy("line_no").rowsBetween(
         Window.currentRow, Window.unboundedFollowing
     )
-    after = Window.partitionBy("file_name").orderBy("line_no").rowsBetween(1, Window.unboundedFollowing)
     is_opener = (F.col("value_name") != "") | (F.col("comment_name") != "")
     marked = events.select(
         "*",
         F.min(F.when(F.col("has_semicolon"), F.col("line_no"))).over(ahead).alias("next_semicolon"),
         F.min(F.when(F.col("has_comment_end"), F.col("line_no"))).over(ahead).alias("next_comment_end"),
-        F.min(F.when(is_opener, F.col("line_no"))).over(after).alias("next_opener"),
     )
     openers = marked.where(is_opener)
     kind = F.when(F.col("value_name") != "", F.lit("value")).otherwise(F.lit("comment"))
     closer = F.when(kind == "value", F.col("next_semicolon")).otherwise(F.col("next_comment_end"))
-    end_line = F.least(
-        F.coalesce(closer, F.lit(2**31 - 1)),
-        F.coalesce(F.col("next_opener") - 1, F.lit(2**31 - 1)),
-    )
+    # Only a section's own closer ends it: a remark inside does not.
+    end_line = F.coalesce(closer, F.lit(2**31 - 1))
     return openers.select(
         "file_name",
         F.when(kind == "value", F.col("value_name")).otherwise(F.col("comment_name")).alias("section"),
