@@ -1,10 +1,10 @@
 """Fuzzy matching of port labels to demographics cities.
 
 Names are normalised (upper case, accents folded, punctuation dropped, common
-abbreviations expanded).  Candidate pairs come from blocking keys within the
-same state: the phonetic code of the name, its first four and its last four
-letters.  Only pairs sharing a key are compared with the edit distance, so no
-state's ports are paired with all of its cities.  Each port keeps its closest
+abbreviations expanded).  A port name is cut into one more segment than the
+edits that the similarity threshold allows, so any close enough city of the
+same state contains at least one segment unchanged.  Only pairs sharing a
+segment are compared with the edit distance, and none is missed.  Each port keeps its closest
 candidate when the similarity clears a threshold.
 """
 
@@ -34,15 +34,34 @@ def normalise_name(c) -> F.Column:
     return F.trim(F.regexp_replace(text, r"\s+", " "))
 
 
-def _blocking_keys(name) -> F.Column:
-    compact = F.regexp_replace(name, " ", "")
-    return F.array(
-        F.concat(F.lit("s:"), F.soundex(name)),
-        F.concat(F.lit("p:"), F.substring(compact, 1, 4)),
-        F.concat(F.lit("x:"), F.substring(F.reverse(compact), 1, 4)),
+def _edits(length: F.Column, min_similarity: float) -> F.Column:
+    """Most edits that a name of this length and a similar one can be apart."""
+    longest = F.floor(length / min_similarity + 1e-9)
+    return F.floor((1 - min_similarity) * longest + 1e-9).cast("int")
+
+
+def _segments(name: str, min_similarity: float) -> F.Column:
+    """The name cut into one more segment than edits are allowed, so one is left intact by them."""
+    length = F.length(name)
+    parts = _edits(length, min_similarity) + 1
+    return F.transform(
+        F.sequence(F.lit(0), parts - 1),
+        lambda i: F.substring(
+            F.col(name), F.floor(i * length / parts).cast("int") + 1,
+            (F.floor((i + 1) * length / parts) - F.floor(i * length / parts)).cast("int"),
+        ),
     )
 
 
+def _substrings(name: str, min_similarity: float) -> F.Column:
+    """All substrings that can equal a segment of a similar name."""
+    longest = int(min_similarity / (1 - min_similarity) + 1e-9) + 1
+    starts = F.sequence(F.lit(1), F.greatest(F.length(name), F.lit(1)))
+    return F.array_distinct(F.flatten(F.transform(
+        starts, lambda i: F.transform(F.sequence(F.lit(1), F.lit(longest)), lambda n: F.substring(F.col(name), i, n))
+    )))
+
+
 def port_city_fuzzy_match(port_cities: DataFrame, demographics: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Best demographics city for each US port, tolerant of spelling, accents and punctuation.
 
@@ -58,8 +77,8 @@ def port_city_fuzzy_match(port_cities: DataFrame, demographics: DataFrame, min_s
         .distinct()
         .withColumn("demo_norm", normalise_name("demo_city"))
     )
-    port_keys = ports.select("*", F.explode(_blocking_keys(F.col("port_norm"))).alias("block"))
-    city_keys = cities.select("*", F.explode(_blocking_keys(F.col("demo_norm"))).alias("block"))
+    port_keys = ports.select("*", F.explode(_segments("port_norm", min_similarity)).alias("block"))
+    city_keys = cities.select("*", F.explode(_substrings("demo_norm", min_similarity)).alias("block"))
     pairs = port_keys.join(
         city_keys,
         (port_keys["state_code"] == city_keys["demo_state"]) & (port_keys["block"] == city_keys["block"]),

@@ -51,5 +51,4 @@ def test_blocking_finds_every_close_pair(spark, sf001):
             if 1 - d / max(len(p.n), len(n), 1) >= matching.MIN_SIMILARITY:
                 best = d if best is None else min(best, d)
         if best is not None:
-            # Blocking may only miss pairs that differ at both ends and phonetically.
-            assert p.code in got and got[p.code] <= best or best > 2, p
+            assert got[p.code] == best, p
