@@ -148,20 +148,27 @@ def upsert_current(spark: SparkSession, landing: str, state_root: str) -> DataFr
 
 
 def windowed_arrivals(
-    spark: SparkSession, landing: str, state_root: str, lateness: str = "7 days"
+    spark: SparkSession, landing: str, state_root: str, lateness_days: int = 7
 ) -> DataFrame:
     """Daily arrival windows per port, emitted once the watermark passes their end.
 
-    The event time is the arrival day.  A window closes when the latest arrival
-    seen, minus ``lateness``, passes its end; rows for a closed window are
-    dropped, which bounds the state to the open windows.
+    The event time is the arrival day.  A row is late if it lies more than
+    ``lateness_days`` before the month of its own extract, however the extract is
+    split into files.  The watermark trails by a month more than that, so it
+    closes windows and bounds the state but drops no row that is not late.
     """
     out = f"{state_root}/windows"
-    events = arrival_stream(spark, landing, files_per_trigger=1).select(
-        "i94port", F.to_timestamp(sas_date("arrdate")).alias("arrival_time")
-    ).where(F.col("arrival_time").isNotNull())
+    month = F.make_date(
+        F.regexp_extract("source_file", r"(\d{4})_(\d{2})", 1).try_cast("int"),
+        F.regexp_extract("source_file", r"(\d{4})_(\d{2})", 2).try_cast("int"), F.lit(1),
+    )
+    day = sas_date("arrdate")
+    events = (
+        arrival_stream(spark, landing).where(day >= F.date_sub(month, lateness_days))
+        .select("i94port", F.to_timestamp(day).alias("arrival_time"))
+    )
     windows = (
-        events.withWatermark("arrival_time", lateness)
+        events.withWatermark("arrival_time", f"{31 + lateness_days} days")
         .groupBy(F.window("arrival_time", "1 day"), "i94port")
         .agg(F.count(F.lit(1)).alias("arrivals"))
         .select(
