@@ -20,7 +20,7 @@ from starmart.functions.dates import sas_date
 from starmart.operators.keys import with_surrogate_key
 from starmart.session import table_path
 from starmart.sources import catalog
-from starmart.sources.tables import read_source, read_table, write_table
+from starmart.sources.tables import folder_value, read_source, read_table, write_table
 from starmart.sqltext import CATALOG_AND_CODES, FACT_ARRIVALS_CTE, with_ctes
 
 # Arrival fields kept by the fact table, in the order of the raw extract.
@@ -184,8 +184,13 @@ def write_warehouse_table(df: DataFrame, output_root: str, name: str) -> None:
     path = table_path(output_root, name)
     if spec.partition_by:
         # Rebalance instead of repartition: adaptive execution splits the
-        # folder of a dominant state over several tasks.
+        # folder of a dominant state over several tasks.  Ids are given out
+        # after it, by the tasks that write them, so a task that runs again
+        # can't hand out an id twice.
+        ordered = ordered.withColumn(spec.partition_by, folder_value(spec.partition_by))
         ordered = ordered.hint("rebalance", spec.partition_by)
+        if spec.id_column:
+            ordered = with_surrogate_key(ordered, spec.id_column)
         ordered.write.mode("overwrite").partitionBy(spec.partition_by).parquet(path)
     else:
         write_table(ordered, path)

@@ -10,11 +10,15 @@ and always read back with the declared schema, so a partition value such as
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.session import table_path
 
+# Folder name that stands for an empty string.
+EMPTY_FOLDER = "__EMPTY__"
+
 
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read source table ``name`` (``root/name.parquet``) with its declared schema."""
@@ -22,24 +26,23 @@ def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(root, f"{name}.parquet"))
 
 
-def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Replace the dataset at ``path`` with ``df``.
+def folder_value(column: str) -> Column:
+    """A text column as it names partition folders, which can't hold an empty string."""
+    return F.when(F.col(column) == "", EMPTY_FOLDER).otherwise(F.col(column))
+
 
-    With ``partition_by`` the rows are rebalanced on that column first, so each
-    partition folder is written by few tasks instead of every task writing a
-    small file into every folder.
-    """
-    if partition_by:
-        df = df.repartition(partition_by)
-        df.write.mode("overwrite").partitionBy(partition_by).parquet(path)
-    else:
-        df.write.mode("overwrite").parquet(path)
+def write_table(df: DataFrame, path: str) -> None:
+    """Replace the dataset at ``path`` with ``df``."""
+    df.write.mode("overwrite").parquet(path)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read warehouse table ``name`` under ``root`` in its declared column order."""
     spec = schemas.WAREHOUSE[name]
     df = spark.read.schema(spec.schema).parquet(table_path(root, name))
+    if spec.partition_by:
+        value = F.col(spec.partition_by)
+        df = df.withColumn(spec.partition_by, F.when(value == EMPTY_FOLDER, "").otherwise(value))
     return df.select(*spec.schema.fieldNames())
 
 
