@@ -32,9 +32,6 @@ from starmart.session import scratch_path, table_path
 from starmart.sources import catalog
 from starmart.sources.tables import read_source, read_table
 
-# Warehouses already built in this process, per (session, source folder).
-_BUILT: dict[tuple[int, str], str] = {}
-
 
 def source(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One source table with its declared schema."""
@@ -68,14 +65,11 @@ def latest(spark: SparkSession, root: str) -> DataFrame:
     return extracts.latest_versions(source(spark, root, "arrivals"))
 
 
-def warehouse_root(spark: SparkSession, root: str, rebuild: bool = False) -> str:
-    """Folder of a warehouse built from ``root``; built once per session unless ``rebuild``."""
-    key = (id(spark), root)
-    if rebuild or key not in _BUILT:
-        out = scratch_path(spark, "warehouse")
-        warehouse.build_warehouse(spark, root, out)
-        _BUILT[key] = out
-    return _BUILT[key]
+def warehouse_root(spark: SparkSession, root: str) -> str:
+    """Folder of a warehouse freshly built from ``root``, so that checks see its current content."""
+    out = scratch_path(spark, "warehouse")
+    warehouse.build_warehouse(spark, root, out)
+    return out
 
 
 def _stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
@@ -88,10 +82,7 @@ def _stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
 
 def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Build and write the ten tables to a fresh folder; report their stored row counts."""
-    out = scratch_path(spark, "warehouse")
-    report = warehouse.build_warehouse(spark, root, out)
-    _BUILT[(id(spark), root)] = out
-    return report
+    return warehouse.build_warehouse(spark, root, scratch_path(spark, "warehouse"))
 
 
 def fact_arrivals(spark: SparkSession, root: str) -> DataFrame:
@@ -421,15 +412,19 @@ def resent_record_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_arrivals_latest(spark: SparkSession, root: str) -> DataFrame:
-    """One current row per record, merged from the extracts into a keyed table and read back.
+    """One current row per record, merged extract by extract into a keyed table and read back.
 
-    All extracts go in as one merge (the same table as merging them one by one
-    in any order); the keyed table is a snapshot plus an append-only log, so a
-    merge stopped part-way leaves the previous snapshot current and replaying
-    it changes nothing.
+    The keyed table is a snapshot plus an append-only log, so a merge stopped
+    part-way leaves the previous snapshot current and replaying it changes
+    nothing.
     """
     table = scratch_path(spark, "arrivals_latest")
-    snapshots.merge_batch(spark, table, source(spark, root, "arrivals"), batch_id=0)
+    rows = source(spark, root, "arrivals")
+    names = [r[0] for r in rows.select("source_file").distinct().orderBy("source_file").collect()]
+    for number, name in enumerate(names):
+        snapshots.merge_batch(spark, table, rows.where(rows["source_file"].eqNullSafe(name)), batch_id=number)
+    if not names:
+        snapshots.merge_batch(spark, table, rows, batch_id=0)
     return snapshots.read_current(spark, table, schemas.ARRIVALS)
 
 
@@ -445,23 +440,32 @@ def monthly_arrivals_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_arrivals(spark: SparkSession, root: str) -> DataFrame:
-    """Arrival rows breaking a validation rule, with reasons; clean rows written alongside.
+    """Arrival rows breaking a validation rule, with reasons; clean rows go on unchanged.
 
-    One pass writes every row once, partitioned by ``is_clean``: the
-    ``is_clean=false`` folder is the quarantine table (rows and their
-    reasons) and ``is_clean=true`` holds the clean rows with their columns
-    unchanged, so clean plus quarantined is always the input row count.
+    Two tables are written: ``quarantined`` with the rows and their reasons, and
+    ``clean`` with exactly the source's columns.
     """
     codes = code_tables(spark, root)
     flagged = extracts.quarantine_flags(
         source(spark, root, "arrivals"), codes["code_port"], codes["code_state"], codes["code_country"]
     )
     out = scratch_path(spark, "arrival_validation")
-    flagged.withColumn("is_clean", F.size("reasons") == 0).write.mode("overwrite").partitionBy(
-        "is_clean"
-    ).parquet(out)
-    stored = spark.read.parquet(out)
-    return extracts.quarantined(stored.where(~stored["is_clean"]).drop("is_clean"))
+    bad = extracts.quarantined(flagged)
+    bad.write.parquet(table_path(out, "quarantined"))
+    extracts.clean_rows(flagged).write.parquet(table_path(out, "clean"))
+    return spark.read.schema(bad.schema).parquet(table_path(out, "quarantined"))
+
+
+def visa_type_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """How often re-sent records change from one visa type to another."""
+    return extracts.visa_type_transitions(
+        source(spark, root, "arrivals"), source(spark, root, "corrections")
+    )
+
+
+def visitors_present_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Visitors in the country per calendar day and destination state."""
+    return arr.visitors_present_by_day(latest(spark, root))
 
 
 def sample_arrivals_by_port(spark: SparkSession, root: str) -> DataFrame:

@@ -202,15 +202,56 @@ def daily_arrivals_rolling(fact: DataFrame) -> DataFrame:
     )
 
 
-def port_peak_days(fact: DataFrame, days: int = 28, sigmas: int = 3, min_arrivals: int = 10) -> DataFrame:
+def visitors_present_by_day(latest: DataFrame) -> DataFrame:
+    """``day, state_code, visitors``: who has arrived and not yet left, up to the last arrival day.
+
+    Arrivals and departures are first added up per state and day; running sums
+    over these few rows give the number present, which holds until the next
+    change.
+    """
+    stays = latest.select(
+        F.col("i94addr").alias("state_code"), sas_date("arrdate").alias("arrived"), sas_date("depdate").alias("left")
+    ).where("arrived IS NOT NULL AND (left IS NULL OR left > arrived)")
+    moves = F.array(
+        F.struct(F.col("arrived").alias("day"), F.lit(1).alias("change")),
+        F.struct(F.col("left").alias("day"), F.lit(-1).alias("change")),
+    )
+    last_day = latest.agg(F.max(sas_date("arrdate"))).first()[0]
+    changes = (
+        stays.select("state_code", F.inline(moves)).where(F.col("day") <= F.lit(last_day))
+        .groupBy("state_code", "day").agg(F.sum("change").alias("change"))
+    )
+    by_day = Window.partitionBy("state_code").orderBy("day")
+    until = F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), F.lit(last_day).cast("date"))
+    present = changes.select("state_code", "day", until.alias("until"), F.sum("change").over(by_day).alias("visitors"))
+    return present.where("visitors > 0").select(
+        F.explode(F.sequence("day", "until")).alias("day"), "state_code", "visitors"
+    )
+
+
+VISITORS_PRESENT_BY_DAY_SQL = """
+WITH latest AS (
+    SELECT i94addr AS state_code,
+           DATE '1960-01-01' + CAST(arrdate AS INTEGER) AS arrived,
+           CASE WHEN depdate IS NULL OR isnan(depdate) THEN NULL
+                ELSE DATE '1960-01-01' + CAST(depdate AS INTEGER) END AS departed
+    FROM arrivals QUALIFY row_number() OVER (PARTITION BY cicid ORDER BY source_file DESC) = 1
+), days AS (
+    SELECT unnest(generate_series(min(arrived)::TIMESTAMP, max(arrived)::TIMESTAMP, INTERVAL 1 DAY))::DATE AS day FROM latest
+)
+SELECT day, state_code, count(*) AS visitors
+FROM days JOIN latest ON arrived <= day AND (departed IS NULL OR departed > day)
+GROUP BY ALL
+"""
+
+
+def port_peak_days(fact: DataFrame, days: int = 28, sigmas: int = 3) -> DataFrame:
     """Days whose arrivals at a port exceed the port's trailing mean by ``sigmas`` standard deviations.
 
     The trailing window is the ``days`` calendar days before the day; days
     without arrivals count as 0, which range-window sums give for free (no
     calendar is materialised).  A port needs a full window of history that is
-    not constant, and the day at least ``min_arrivals`` arrivals, so a sparse
-    port's single arrival after empty weeks is not a peak.  The
-    test ``a > mean + k * std`` is decided exactly in integers as
+    not constant; ports of every size follow the same rule.  The test ``a > mean + k * std`` is decided exactly in integers as
     ``28a - S > 0`` and ``(28a - S)**2 > k**2 * (28Q - S**2)`` for window sum
     ``S`` and sum of squares ``Q``.
     """
@@ -234,7 +275,6 @@ def port_peak_days(fact: DataFrame, days: int = 28, sigmas: int = 3, min_arrival
     spread = F.lit(days) * F.col("q") - F.col("s") * F.col("s")
     peaks = windowed.where(
         (F.col("first_day") <= day - days)
-        & (F.col("arrivals") >= min_arrivals)
         & (spread > 0)
         & (lead > 0)
         & (lead * lead > F.lit(sigmas * sigmas) * spread)
@@ -559,7 +599,7 @@ w AS (
 SELECT city_code, arrival_date, arrivals, s / 28.0 AS trailing_mean,
   sqrt(CAST(28 * q - s * s AS DOUBLE)) / 28.0 AS trailing_std
 FROM w
-WHERE first_day <= arrival_date - 28 AND arrivals >= 10 AND 28 * q - s * s > 0 AND 28 * arrivals - s > 0
+WHERE first_day <= arrival_date - 28 AND 28 * q - s * s > 0 AND 28 * arrivals - s > 0
   AND (28 * arrivals - s) * (28 * arrivals - s) > 9 * (28 * q - s * s)
 """)
 

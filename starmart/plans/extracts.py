@@ -107,16 +107,6 @@ def count_arrivals(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def extract_ranks(arrivals: DataFrame) -> DataFrame:
-    """``source_file, file_rank``: each extract name and its position in name order.
-
-    One row per extract file, so the window over all of them is small; callers
-    broadcast it after a size check.
-    """
-    files = arrivals.select("source_file").distinct()
-    return files.select("source_file", F.dense_rank().over(Window.orderBy("source_file")).alias("file_rank"))
-
-
 def resent_record_changes(arrivals: DataFrame) -> DataFrame:
     """Records found in more than one extract: versions, first and last extract, changed columns.
 
@@ -176,17 +166,32 @@ def resent_record_changes(arrivals: DataFrame) -> DataFrame:
 def latest_versions(rows: DataFrame, key: str = "cicid", order: str = "source_file") -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` value.
 
-    Copies are collapsed first with a distinct, whose map-side partial
-    aggregation turns any number of copies in a task into one row, so a record
-    sent thousands of times cannot become one hot window partition.  A window
-    then numbers each key's remaining versions from the latest down (one
-    shuffle by key, one sort); an aggregate of whole rows would carry a
-    variable-width buffer and run as a sort-based aggregate, sorting twice.
-    Rows of one key sharing the greatest ``order`` must be equal (copies).
+    Spark keeps only the first row of each key in every task before the
+    shuffle, so copies of a record never meet in one partition, and only the
+    columns that the caller uses are read and moved.  Rows of one key sharing
+    the greatest ``order`` must be equal (copies).
     """
     latest_first = Window.partitionBy(key).orderBy(F.desc(order))
-    versions = rows.distinct()
-    return versions.withColumn("__r", F.row_number().over(latest_first)).where(F.col("__r") == 1).drop("__r")
+    return rows.withColumn("__r", F.row_number().over(latest_first)).where(F.col("__r") == 1).drop("__r")
+
+
+def visa_type_transitions(arrivals: DataFrame, corrections: DataFrame) -> DataFrame:
+    """``type_before, type_after, changes`` over each record's successive versions.
+
+    Versions follow the extract names, those of ``arrivals`` before those of
+    ``corrections``; null is a type of its own.
+    """
+    def versions(rows: DataFrame, turn: int) -> DataFrame:
+        return rows.select("cicid", F.lit(turn).alias("turn"), "source_file", "visatype")
+
+    rows = versions(arrivals, 0).union(versions(corrections, 1)).distinct()
+    in_order = Window.partitionBy("cicid").orderBy("turn", "source_file")
+    pairs = rows.select(
+        F.lag("visatype").over(in_order).alias("type_before"), F.col("visatype").alias("type_after"),
+        F.row_number().over(in_order).alias("version"),
+    )
+    changed = pairs.where((F.col("version") > 1) & ~F.col("type_before").eqNullSafe(F.col("type_after")))
+    return changed.groupBy("type_before", "type_after").agg(F.count(F.lit(1)).alias("changes"))
 
 
 def merge_latest(current: DataFrame, incoming: DataFrame, key: str = "cicid", order: str = "source_file") -> DataFrame:
@@ -252,36 +257,17 @@ def clean_rows(flagged: DataFrame) -> DataFrame:
     return flagged.where(F.size("reasons") == 0).drop("reasons")
 
 
-def stratified_sample(
-    df: DataFrame, stratum: str, fraction: float = 0.01, seed: int = 7, exact_up_to: int = 10_000
-) -> DataFrame:
-    """A sample of ``fraction`` of the rows inside each ``stratum`` value (null is a stratum).
-
-    Rows are ordered by a seeded hash of their content, so the sample does not
-    depend on partitioning.  A stratum of at most ``exact_up_to`` rows keeps
-    exactly its ``ceil(fraction * n)`` lowest-hash rows (a window over a bounded
-    partition); a larger stratum keeps each row whose hash falls below the
-    fraction, which needs no sort, so a stratum holding a third of all rows is
-    sampled by every task in parallel.  Each kept row carries ``sample_weight``,
-    its stratum's size over its sample size in expectation.
+def stratified_sample(df: DataFrame, stratum: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+    """A sample of ``fraction`` of the rows of each ``stratum`` value (null is a stratum).
+
+    A row is kept if a seeded hash of its content falls below the fraction.  The
+    rule is the same for every stratum and needs no sizes, sorting or shuffle,
+    and the sample does not depend on partitioning.  Each kept row carries
+    ``sample_weight``, the number of rows it stands for.
     """
     scale = 1_000_000
-    h = F.pmod(F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in df.columns]), F.lit(scale))
-    sizes = broadcast_if_small(
-        df.groupBy(stratum).agg(F.count(F.lit(1)).alias("__n")).withColumnRenamed(stratum, "__s")
-    )
-    rows = df.withColumn("__h", h).join(sizes, F.col(stratum).eqNullSafe(F.col("__s")), "left")
-    small = rows.where(F.col("__n") <= exact_up_to)
-    by_hash = Window.partitionBy("__s").orderBy("__h", *[F.col(f"`{c}`") for c in df.columns])
-    small_kept = small.withColumn("__r", F.row_number().over(by_hash)).where(
-        F.col("__r") <= F.ceil(F.col("__n") * fraction)
-    ).drop("__r")
-    large_kept = rows.where((F.col("__n") > exact_up_to) & (F.col("__h") < int(round(fraction * scale))))
-    kept = small_kept.unionByName(large_kept)
-    return kept.withColumn(
-        "sample_weight",
-        F.when(F.col("__n") <= exact_up_to, F.col("__n") / F.ceil(F.col("__n") * fraction)).otherwise(1.0 / fraction),
-    ).drop("__h", "__n", "__s")
+    h = F.pmod(F.xxhash64(F.lit(seed), F.col(stratum), *[F.col(f"`{c}`") for c in df.columns]), F.lit(scale))
+    return df.where(h < round(fraction * scale)).withColumn("sample_weight", F.lit(1.0 / fraction))
 
 
 # --- reference SQL (DuckDB) stating each result over the raw tables -------------
@@ -368,3 +354,16 @@ SELECT cicid, source_file, reasons FROM (
   FROM flags
 ) AS r WHERE len(reasons) > 0
 """)
+
+VISA_TYPE_TRANSITIONS_SQL = """
+WITH versions AS (
+    SELECT DISTINCT cicid, 0 AS turn, source_file, visatype FROM arrivals
+    UNION ALL
+    SELECT DISTINCT cicid, 1 AS turn, source_file, visatype FROM corrections
+), pairs AS (
+    SELECT lag(visatype) OVER record AS type_before, visatype AS type_after, row_number() OVER record AS version
+    FROM versions WINDOW record AS (PARTITION BY cicid ORDER BY turn, source_file)
+)
+SELECT type_before, type_after, count(*) AS changes
+FROM pairs WHERE version > 1 AND type_before IS DISTINCT FROM type_after GROUP BY ALL
+"""

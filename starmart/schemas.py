@@ -66,6 +66,7 @@ AIRPORTS = _struct(
 
 SOURCES: dict[str, T.StructType] = {
     "arrivals": ARRIVALS,
+    "corrections": ARRIVALS,
     "label_lines": LABEL_LINES,
     "demographics": DEMOGRAPHICS,
     "temperatures": TEMPERATURES,

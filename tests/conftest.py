@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-SOURCE_TABLES = ["arrivals", "label_lines", "demographics", "temperatures", "airports"]
+SOURCE_TABLES = ["arrivals", "corrections", "label_lines", "demographics", "temperatures", "airports"]
 
 
 def data_dir(scale: str = "sf0.01") -> str:
