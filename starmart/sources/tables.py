@@ -41,8 +41,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     spec = schemas.WAREHOUSE[name]
     df = spark.read.schema(spec.schema).parquet(table_path(root, name))
     if spec.partition_by:
-        value = F.col(spec.partition_by)
-        df = df.withColumn(spec.partition_by, F.when(value == EMPTY_FOLDER, "").otherwise(value))
+        value = F.regexp_replace(spec.partition_by, f"^{EMPTY_FOLDER}$", "")
+        df = df.withColumn(spec.partition_by, value)
     return df.select(*spec.schema.fieldNames())
 
 
