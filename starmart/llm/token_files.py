@@ -25,11 +25,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.bpe import default_vocabulary, shipped
-from starmart.llm.tables import read_table, text_slices
+from starmart.llm.tables import ragged_ranges, read_table, text_slices
 from starmart.llm.token_cache import PieceEncoder
 from starmart.session import scratch_path
 
 END_ID = 0
+# The character that stands for a space in byte-level vocabularies.
+SPACE = "\u0120"
+WORDS_AT_ONCE = 256
 
 
 @functools.lru_cache(maxsize=2)
@@ -41,11 +44,27 @@ def _encoder(file_name: str) -> PieceEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
+    opens_word = np.zeros(tokenizer.get_vocab_size(), bool)
+    opens_word[[i for token, i in tokenizer.get_vocab().items() if token.startswith(SPACE)]] = True
+
+    def ids_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoded = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        found = [np.array(x.ids, np.int32) for x in encoded]
+        return np.concatenate([np.zeros(0, np.int32), *found]), np.array([len(x) for x in found], np.int64)
+
     def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [x.ids for x in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        lengths = np.array([len(x) for x in found], np.int64)
-        flat = np.fromiter((i for ids in found for i in ids), np.int32, int(lengths.sum()))
-        return flat, lengths
+        # Words after a space have the same ids side by side in one text, which
+        # takes fewer calls; the ids that begin with a space tell them apart.
+        word = np.array([p[0] == " " and len(p.strip()) == len(p) - 1 > 0 for p in pieces], bool)
+        words = [p for p, flag in zip(pieces, word) if flag]
+        joined, _ = ids_of(["".join(words[i : i + WORDS_AT_ONCE]) for i in range(0, len(words), WORDS_AT_ONCE)])
+        others, other_lengths = ids_of([p for p, flag in zip(pieces, word) if not flag])
+        starts, lengths = np.empty(len(pieces), np.int64), np.empty(len(pieces), np.int64)
+        starts[word] = np.flatnonzero(opens_word[joined])
+        lengths[word] = np.diff(np.append(starts[word], len(joined)))
+        starts[~word] = len(joined) + np.cumsum(other_lengths) - other_lengths
+        lengths[~word] = other_lengths
+        return np.concatenate([joined, others])[ragged_ranges(starts, lengths)], lengths
 
     special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
     return PieceEncoder(encode, special)
