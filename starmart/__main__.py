@@ -3,15 +3,18 @@
     python -m starmart build --source SRC --output WAREHOUSE
     python -m starmart gate --warehouse WAREHOUSE
     python -m starmart run arrivals_vs_foreign_born --source SRC --output OUT
+    python -m starmart run arrivals_vs_foreign_born --source SRC --warehouse WAREHOUSE --output OUT
 
 On a cluster, zip the package and submit this file:
 ``spark-submit --py-files starmart.zip starmart/__main__.py build ...``.
-``run`` writes the job's result as Parquet to ``--output`` (replacing it).
+``run`` writes the job's result as Parquet to ``--output`` (replacing it); with
+``--warehouse``, jobs that can answer from a stored warehouse do so.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from starmart import jobs
@@ -41,8 +44,12 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run one job and write its result")
     run.add_argument("job", choices=_job_names())
     run.add_argument("--source", required=True)
+    run.add_argument("--warehouse", help="stored warehouse to answer from")
     run.add_argument("--output", required=True)
     args = parser.parse_args(argv)
+    if args.command == "run" and args.warehouse:
+        if "warehouse_folder" not in inspect.signature(getattr(jobs, args.job)).parameters:
+            parser.error(f"{args.job} can't answer from a stored warehouse")
 
     spark = build_session(f"starmart-{args.command}")
     if args.command == "build":
@@ -54,7 +61,8 @@ def main(argv: list[str] | None = None) -> int:
             print(err, file=sys.stderr)
             return 1
     else:
-        getattr(jobs, args.job)(spark, args.source).write.mode("overwrite").parquet(args.output)
+        stored = {"warehouse_folder": args.warehouse} if args.warehouse else {}
+        getattr(jobs, args.job)(spark, args.source, **stored).write.mode("overwrite").parquet(args.output)
     return 0
 
 

@@ -26,6 +26,7 @@ from starmart.plans import (
     models,
     places,
     ports,
+    stored,
     warehouse,
 )
 from starmart.session import scratch_path, table_path
@@ -173,8 +174,17 @@ def arrivals_by_port_city(spark: SparkSession, root: str) -> DataFrame:
     return ports.arrivals_by_port_city(fact(spark, root), code_tables(spark, root)["code_port"])
 
 
-def arrivals_vs_foreign_born(spark: SparkSession, root: str) -> DataFrame:
-    """Flagship: arrivals per port city next to the city's foreign-born residents."""
+def arrivals_vs_foreign_born(spark: SparkSession, root: str, warehouse_folder: str | None = None) -> DataFrame:
+    """Flagship: arrivals per port city next to the city's foreign-born residents.
+
+    With ``warehouse_folder``, arrivals and ports come from that stored
+    warehouse, and only the demographics from the sources.
+    """
+    if warehouse_folder:
+        return ports.arrivals_vs_foreign_born(
+            read_table(spark, warehouse_folder, "fact_arrivals"), read_table(spark, warehouse_folder, "code_port"),
+            source(spark, root, "demographics"),
+        )
     return ports.arrivals_vs_foreign_born(
         fact(spark, root), code_tables(spark, root)["code_port"], source(spark, root, "demographics")
     )
@@ -513,6 +523,17 @@ def reconcile_source_counts(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.reconcile_source_counts(spark, root, warehouse_root(spark, root))
 
 
+def stored_warehouse_country_profile(
+    spark: SparkSession, root: str, warehouse_folder: str | None = None
+) -> DataFrame:
+    """Visitors per country of citizenship, answered from a stored warehouse alone.
+
+    Without ``warehouse_folder`` a warehouse is built from the sources first.
+    """
+    folder = warehouse_folder or warehouse_root(spark, root)
+    return stored.country_profile({name: read_table(spark, folder, name) for name in schemas.WAREHOUSE})
+
+
 # --- approximate answers ---------------------------------------------------------------
 
 def approx_distinct_admissions(spark: SparkSession, root: str) -> DataFrame:
