@@ -26,6 +26,7 @@ from starmart.plans import (
     models,
     places,
     ports,
+    refresh,
     stored,
     warehouse,
 )
@@ -79,6 +80,13 @@ def _stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     return read_table(spark, out, name)
 
 
+def _written(spark: SparkSession, label: str, df: DataFrame) -> DataFrame:
+    """``df`` written once and read back, for jobs that pass over it many times."""
+    out = scratch_path(spark, label)
+    df.write.parquet(out)
+    return spark.read.schema(df.schema).parquet(out)
+
+
 # --- warehouse tables -------------------------------------------------------
 
 def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
@@ -424,17 +432,14 @@ def resent_record_changes(spark: SparkSession, root: str) -> DataFrame:
 def upsert_arrivals_latest(spark: SparkSession, root: str) -> DataFrame:
     """One current row per record, merged extract by extract into a keyed table and read back.
 
-    The keyed table is a snapshot plus an append-only log, so a merge stopped
-    part-way leaves the previous snapshot current and replaying it changes
-    nothing.
+    Each merge appends its extract's rows and records them in a log, so a merge
+    stopped part-way leaves the table as it was and replaying it changes nothing.
     """
     table = scratch_path(spark, "arrivals_latest")
     rows = source(spark, root, "arrivals")
     names = [r[0] for r in rows.select("source_file").distinct().orderBy("source_file").collect()]
-    for number, name in enumerate(names):
-        snapshots.merge_batch(spark, table, rows.where(rows["source_file"].eqNullSafe(name)), batch_id=number)
-    if not names:
-        snapshots.merge_batch(spark, table, rows, batch_id=0)
+    for name in names:
+        snapshots.merge_batch(spark, table, rows.where(rows["source_file"].eqNullSafe(name)))
     return snapshots.read_current(spark, table, schemas.ARRIVALS)
 
 
@@ -449,6 +454,17 @@ def monthly_arrivals_load(spark: SparkSession, root: str) -> DataFrame:
     return loads.read_monthly_fact(spark, out)
 
 
+def final_monthly_arrivals_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """Expected final number of each month's arrivals while late records still come in."""
+    return extracts.final_monthly_arrivals_estimate(source(spark, root, "arrivals"))
+
+
+def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Build a warehouse, then add the extracts in ``corrections`` to it; report what each added."""
+    extracts_to_add = source(spark, root, "corrections")
+    return refresh.refresh_warehouse(spark, extracts_to_add, warehouse_root(spark, root))
+
+
 def quarantine_bad_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Arrival rows breaking a validation rule, with reasons; clean rows go on unchanged.
 
@@ -555,12 +571,14 @@ def approx_busiest_ports(spark: SparkSession, root: str) -> DataFrame:
 
 def predict_departure_match(spark: SparkSession, root: str) -> DataFrame:
     """Match probability for current records without a matched departure."""
-    return models.predict_departure_match(latest(spark, root), source(spark, root, "arrivals"))
+    features = models.match_features(latest(spark, root), source(spark, root, "arrivals"))
+    return models.predict_departure_match(_written(spark, "match_features", features))
 
 
 def impute_missing_gender(spark: SparkSession, root: str) -> DataFrame:
     """Current records with gender as recorded or predicted."""
-    return models.impute_missing_gender(latest(spark, root))
+    features = models.gender_features(latest(spark, root))
+    return models.impute_missing_gender(_written(spark, "gender_features", features))
 
 
 def forecast_port_arrivals(spark: SparkSession, root: str) -> DataFrame:

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import schemas
-from starmart.operators.joins import broadcast_if_small
 from starmart.session import table_path
 from starmart.sources.tables import try_read_table
 from starmart.sqltext import CATALOG_AND_CODES, FACT_ARRIVALS_CTE, with_ctes
@@ -138,24 +138,35 @@ CODE_REFERENCES = [
 def check_code_references(fact: DataFrame, code_tables: dict[str, DataFrame]) -> DataFrame:
     """Fact rows whose non-null code is absent from the referenced code table.
 
-    The fact is reduced to counts per code value before the anti-join, so the
-    join sees one row per distinct code.
+    One scan counts every value of the six coded columns; partial sums leave one
+    row per distinct code, and only those meet the code tables.
     """
-    frames = []
-    for column, ref in CODE_REFERENCES:
-        counts = fact.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-        codes = broadcast_if_small(code_tables[ref].select(F.col("code").alias("__code")).distinct())
-        missing = counts.join(codes, counts[column] == codes["__code"], "left_anti")
-        frames.append(
-            missing.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("observed")).select(
-                F.lit("fact_arrivals").alias("table_name"),
-                F.lit(column).alias("column_name"),
-                F.lit(ref).alias("ref_table"),
-                "observed",
-                (F.col("observed") == 0).alias("passed"),
-            )
-        )
-    return _union(frames)
+    values = [
+        F.struct(F.lit(column).alias("column_name"), F.col(column).cast("string").alias("value"))
+        for column, _ in CODE_REFERENCES
+    ]
+    counts = (
+        fact.select(F.inline(F.array(*values)))
+        .where(F.col("value").isNotNull())
+        .groupBy("column_name", "value")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    codes = _union([
+        code_tables[ref].select(F.lit(column).alias("column_name"), F.col("code").cast("string").alias("value"))
+        for column, ref in CODE_REFERENCES
+    ])
+    missing = counts.join(codes, ["column_name", "value"], "left_anti").groupBy("column_name").agg(
+        F.sum("n").alias("n")
+    )
+    references = fact.sparkSession.createDataFrame(CODE_REFERENCES, "column_name string, ref_table string")
+    observed = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
+    return references.join(missing, "column_name", "left").select(
+        F.lit("fact_arrivals").alias("table_name"),
+        "column_name",
+        "ref_table",
+        observed.alias("observed"),
+        (observed == 0).alias("passed"),
+    )
 
 
 def check_schema_conformance(spark: SparkSession, root: str, tables: Iterable[str] | None = None) -> DataFrame:
@@ -173,7 +184,9 @@ def check_schema_conformance(spark: SparkSession, root: str, tables: Iterable[st
             actual = {f.name: f.dataType.simpleString() for f in stored.fields}
             if spec.partition_by and spec.partition_by in actual:
                 actual[spec.partition_by] = "string"
-        except Exception:
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
             actual = {}
         for column in list(expected) + [c for c in actual if c not in expected]:
             e, a = expected.get(column), actual.get(column)

@@ -7,7 +7,7 @@ these jobs measure that and derive one current row per record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import sas_date
@@ -194,9 +194,58 @@ def visa_type_transitions(arrivals: DataFrame, corrections: DataFrame) -> DataFr
     return changed.groupBy("type_before", "type_after").agg(F.count(F.lit(1)).alias("changes"))
 
 
-def merge_latest(current: DataFrame, incoming: DataFrame, key: str = "cicid", order: str = "source_file") -> DataFrame:
-    """Merge new rows into a keyed table of current rows; replaying rows changes nothing."""
-    return latest_versions(current.unionByName(incoming), key, order)
+def _month_number(year: Column, month: Column) -> Column:
+    return year * 12 + month - 1
+
+
+def final_monthly_arrivals_estimate(arrivals: DataFrame) -> DataFrame:
+    """Expected final arrivals per month, from how much earlier months grew with later extracts.
+
+    Each record counts once, with the delay in months between its arrival and the
+    first extract that holds it.  ``growth`` at delay k is the ratio of the
+    arrivals known k + 1 and k months after their month, over all months that are
+    old enough; a month's known arrivals are multiplied by every growth still to
+    come.  The arrivals are reduced to one row per month and delay first.
+    """
+    extract_month = _month_number(
+        F.regexp_extract("source_file", r"(\d{4})_(\d{2})", 1).try_cast("int"),
+        F.regexp_extract("source_file", r"(\d{4})_(\d{2})", 2).try_cast("int"),
+    )
+    last = arrivals.select(F.max(extract_month)).scalar()
+    earliest = Window.partitionBy("cicid").orderBy(F.asc_nulls_last("source_file"))
+    first_seen = arrivals.withColumn("__r", F.row_number().over(earliest)).where(F.col("__r") == 1)
+    day = sas_date("arrdate")
+    month = _month_number(F.year(day), F.month(day))
+    counts = (
+        first_seen.select(month.alias("m"), F.greatest(extract_month - month, F.lit(0)).alias("delay"))
+        .where(F.col("m") <= last)
+        .groupBy("m", "delay")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    from_delay = F.greatest(F.col("delay") - 1, F.lit(0))
+    to_delay = last - F.col("m") - 1
+    growth = (
+        counts.where(to_delay >= from_delay)
+        .select("delay", "n", F.explode(F.sequence(from_delay, to_delay)).alias("k"))
+        .groupBy("k")
+        .agg(F.sum("n").alias("later"), F.sum(F.when(F.col("delay") <= F.col("k"), F.col("n"))).alias("sooner"))
+        .select("k", F.when(F.col("sooner") > 0, F.col("later") / F.col("sooner")).otherwise(1.0).alias("g"))
+    )
+    # One entry per month of delay.
+    steps = growth.select(F.array_sort(F.collect_list(F.struct("k", "g")))).scalar()
+    known = counts.groupBy("m").agg(F.sum("n").alias("known"))
+    to_come = F.coalesce(F.product(F.when(F.col("s.k") >= last - F.col("m"), F.col("s.g"))), F.lit(1.0))
+    factors = (
+        known.select("m", "known", F.explode_outer(steps).alias("s"))
+        .groupBy("m", "known")
+        .agg(to_come.alias("factor"))
+    )
+    return factors.select(
+        F.make_date(F.floor(F.col("m") / 12).cast("int"), F.col("m") % 12 + 1, F.lit(1)).alias("month"),
+        "known",
+        (F.col("known") * F.col("factor")).alias("expected"),
+        (1 / F.col("factor")).alias("completeness"),
+    )
 
 
 # Validation rules of raw arrival rows, in the order their names sort.
@@ -367,3 +416,27 @@ WITH versions AS (
 SELECT type_before, type_after, count(*) AS changes
 FROM pairs WHERE version > 1 AND type_before IS DISTINCT FROM type_after GROUP BY ALL
 """
+
+FINAL_MONTHLY_ARRIVALS_ESTIMATE_SQL = r"""
+WITH extracts AS (
+  SELECT DISTINCT source_file, CAST(regexp_extract(source_file, '(\d{4})_(\d{2})', 1) AS INTEGER) * 12
+    + CAST(regexp_extract(source_file, '(\d{4})_(\d{2})', 2) AS INTEGER) - 1 AS e FROM arrivals
+), last_extract AS (SELECT max(e) AS l FROM extracts),
+first_seen AS (
+  SELECT DISTINCT cicid, source_file, DATE '1960-01-01' + CAST(floor(arrdate) AS INTEGER) AS d
+  FROM (SELECT * FROM arrivals QUALIFY source_file = min(source_file) OVER (PARTITION BY cicid)) AS a
+  WHERE NOT isnan(arrdate) AND arrdate >= -137774 AND arrdate < 2936550
+), delays AS (
+  SELECT year(d) * 12 + month(d) - 1 AS m, greatest(e - (year(d) * 12 + month(d) - 1), 0) AS delay
+  FROM first_seen JOIN extracts USING (source_file)
+), known AS (
+  SELECT m, l - m AS age, count(*) AS known FROM delays, last_extract WHERE m <= l GROUP BY ALL
+), growth AS (
+  SELECT k, CASE WHEN count(*) FILTER (WHERE delay <= k) = 0 THEN 1.0::DOUBLE
+    ELSE count(*) FILTER (WHERE delay <= k + 1)::DOUBLE / count(*) FILTER (WHERE delay <= k) END AS g
+  FROM delays, last_extract, (SELECT unnest(range(0, 1200)) AS k) AS ks WHERE m + k + 1 <= l GROUP BY k
+), factors AS (
+  SELECT m, known, coalesce(product(g), 1.0::DOUBLE) AS f FROM known LEFT JOIN growth ON k >= age GROUP BY ALL
+)
+SELECT make_date(m // 12, m % 12 + 1, 1) AS month, known, known * f AS expected, 1 / f AS completeness FROM factors
+"""

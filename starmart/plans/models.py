@@ -53,14 +53,18 @@ class FittedModel:
 # --- departure matching -------------------------------------------------------------
 
 MATCH_CATEGORIES = ["visatype", "gender", "entdepa", "i94port"]
-MATCH_NUMBERS = ["i94mode", "i94visa", "i94bir", "days_since_arrival", "admitted_days", "arrival_month"]
+MATCH_NUMBERS = ["i94mode", "i94visa", "i94bir", "admitted_days", "arrival_month"]
+
+# Days after an arrival from which a missing match counts as final.
+SETTLED_AFTER_DAYS = 90
 
 
 def match_features(latest: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Arrival-side features of each current record, and ``label`` = departure matched.
 
-    Departure fields are left out (they are what a match records).  Recency is
-    measured against the last arrival date in the data.
+    Departure fields are left out (they are what a match records).  ``settled``
+    marks arrivals at least ``SETTLED_AFTER_DAYS`` before the last one in the
+    data: only there does a missing match tell that none will come.
     """
     data_end = arrivals.select(F.max(sas_date("arrdate"))).scalar()
     arrival = sas_date("arrdate")
@@ -73,7 +77,7 @@ def match_features(latest: DataFrame, arrivals: DataFrame) -> DataFrame:
         F.coalesce(F.col("i94mode"), F.lit(0.0)).alias("i94mode"),
         F.coalesce(F.col("i94visa"), F.lit(0.0)).alias("i94visa"),
         F.coalesce(F.col("i94bir"), F.lit(-1.0)).alias("i94bir"),
-        F.coalesce(F.datediff(data_end, arrival), F.lit(-1)).cast("double").alias("days_since_arrival"),
+        F.coalesce(F.datediff(data_end, arrival) >= SETTLED_AFTER_DAYS, F.lit(False)).alias("settled"),
         F.coalesce(F.datediff(admitted, arrival), F.lit(-1)).cast("double").alias("admitted_days"),
         F.coalesce(F.month(arrival), F.lit(0)).cast("double").alias("arrival_month"),
     ).withColumn("label", F.coalesce(F.col("label"), F.lit(0.0)))
@@ -81,23 +85,25 @@ def match_features(latest: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 def fit_departure_match(features: DataFrame) -> FittedModel:
     """Random forest of ``label`` on the match features (it captures interactions such
-    as visa by age); AUC on held-out records."""
+    as visa by age), learned from settled records; AUC on held-out settled records."""
     stages, encoded = _categorical_stages(MATCH_CATEGORIES)
     assembler = VectorAssembler(inputCols=encoded + MATCH_NUMBERS, outputCol="features", handleInvalid="keep")
     classifier = RandomForestClassifier(
         featuresCol="features", labelCol="label", numTrees=40, maxDepth=6, seed=3
     )
     pipeline = Pipeline(stages=[*stages, assembler, classifier])
-    train = features.where(~holdout_flag())
-    test = features.where(holdout_flag())
-    model = pipeline.fit(train)
+    settled = features.where("settled")
+    test = settled.where(holdout_flag())
+    model = pipeline.fit(settled.where(~holdout_flag()))
     auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(model.transform(test))
     return FittedModel(model, auc, 0.5)
 
 
-def predict_departure_match(latest: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Probability that each current record still without a match will be matched."""
-    features = match_features(latest, arrivals)
+def predict_departure_match(features: DataFrame) -> DataFrame:
+    """Probability that each current record still without a match will be matched.
+
+    ``features`` comes from :func:`match_features` and is read several times.
+    """
     fitted = fit_departure_match(features)
     scored = fitted.model.transform(features.where(F.col("unmatched")))
     probability = vector_to_array("probability")[1]
@@ -147,9 +153,11 @@ def fit_gender(features: DataFrame) -> FittedModel:
     return FittedModel(model, accuracy, baseline)
 
 
-def impute_missing_gender(latest: DataFrame) -> DataFrame:
-    """Every current record with its gender: as recorded, or predicted where missing."""
-    features = gender_features(latest)
+def impute_missing_gender(features: DataFrame) -> DataFrame:
+    """Every current record with its gender: as recorded, or predicted where missing.
+
+    ``features`` comes from :func:`gender_features` and is read several times.
+    """
     fitted = fit_gender(features)
     labels = fitted.model.stages[0].labels
     predicted = fitted.model.transform(features.where(F.col("gender").isNull()))

@@ -20,7 +20,7 @@ from starmart.functions.dates import sas_date
 from starmart.operators.keys import with_surrogate_key
 from starmart.session import table_path
 from starmart.sources import catalog
-from starmart.sources.tables import folder_value, read_source, read_table, write_table
+from starmart.sources.tables import folder_value, read_source, read_table
 from starmart.sqltext import CATALOG_AND_CODES, FACT_ARRIVALS_CTE, with_ctes
 
 # Arrival fields kept by the fact table, in the order of the raw extract.
@@ -177,23 +177,25 @@ def build_tables(arrivals: DataFrame, label_lines: DataFrame, demographics: Data
     }
 
 
-def write_warehouse_table(df: DataFrame, output_root: str, name: str) -> None:
-    """Write one warehouse table in its declared column order and layout."""
+def write_warehouse_table(
+    df: DataFrame, output_root: str, name: str, mode: str = "overwrite", first_id: int = 0
+) -> None:
+    """Write one warehouse table in its declared column order and layout.
+
+    Surrogate ids start at ``first_id``.  The tasks that write the rows give them
+    out, so a task that runs again can't hand out an id twice.
+    """
     spec = schemas.WAREHOUSE[name]
-    ordered = df.select(*spec.schema.fieldNames())
-    path = table_path(output_root, name)
     if spec.partition_by:
         # Rebalance instead of repartition: adaptive execution splits the
-        # folder of a dominant state over several tasks.  Ids are given out
-        # after it, by the tasks that write them, so a task that runs again
-        # can't hand out an id twice.
-        ordered = ordered.withColumn(spec.partition_by, folder_value(spec.partition_by))
-        ordered = ordered.hint("rebalance", spec.partition_by)
-        if spec.id_column:
-            ordered = with_surrogate_key(ordered, spec.id_column)
-        ordered.write.mode("overwrite").partitionBy(spec.partition_by).parquet(path)
-    else:
-        write_table(ordered, path)
+        # folder of a dominant state over several tasks.
+        df = df.withColumn(spec.partition_by, folder_value(spec.partition_by)).hint("rebalance", spec.partition_by)
+    if spec.id_column:
+        df = df.withColumn(spec.id_column, F.monotonically_increasing_id() + F.lit(first_id))
+    writer = df.select(*spec.schema.fieldNames()).write.mode(mode)
+    if spec.partition_by:
+        writer = writer.partitionBy(spec.partition_by)
+    writer.parquet(table_path(output_root, name))
 
 
 def build_warehouse(

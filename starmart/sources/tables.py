@@ -31,11 +31,6 @@ def folder_value(column: str) -> Column:
     return F.when(F.col(column) == "", EMPTY_FOLDER).otherwise(F.col(column))
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Replace the dataset at ``path`` with ``df``."""
-    df.write.mode("overwrite").parquet(path)
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read warehouse table ``name`` under ``root`` in its declared column order."""
     spec = schemas.WAREHOUSE[name]

@@ -131,7 +131,7 @@ def upsert_current(spark: SparkSession, landing: str, state_root: str) -> DataFr
     table = f"{state_root}/current"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        snapshots.merge_batch(spark, table, batch.select(*CURRENT_COLUMNS), batch_id)
+        snapshots.merge_batch(spark, table, batch.select(*CURRENT_COLUMNS))
 
     query = (
         arrival_stream(spark, landing)

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from starmart import jobs, schemas
 from starmart.operators import snapshots
-from starmart.plans import extracts, loads
+from starmart.plans import extracts, loads, refresh
 from starmart.session import scratch_path
+from starmart.sources.tables import read_table
 
 
 def _bag(df):
@@ -40,8 +41,8 @@ def test_merging_extracts_one_by_one_equals_all_at_once(spark, sf001):
     root = scratch_path(spark, "keyed_merge_test")
     # Out of month order, with one extract replayed.
     order = names[6:] + names[:6] + [names[2]]
-    for batch_id, name in enumerate(order):
-        snapshots.merge_batch(spark, root, arrivals.where(F.col("source_file") == name), batch_id)
+    for name in order:
+        snapshots.merge_batch(spark, root, arrivals.where(F.col("source_file") == name), fold_every=5)
     current = snapshots.read_current(spark, root, arrivals.schema)
     assert _bag(current) == _bag(extracts.latest_versions(arrivals))
     assert current.count() == arrivals.select("cicid").distinct().count()
@@ -61,7 +62,39 @@ def test_latest_versions_keep_the_latest_extract(spark):
 def test_replaying_a_merge_changes_nothing(spark, sf001):
     arrivals = jobs.source(spark, sf001, "arrivals")
     root = scratch_path(spark, "keyed_replay_test")
-    snapshots.merge_batch(spark, root, arrivals, 0)
+    snapshots.merge_batch(spark, root, arrivals)
     first = _bag(snapshots.read_current(spark, root, arrivals.schema))
-    snapshots.merge_batch(spark, root, arrivals, 0)
+    snapshots.merge_batch(spark, root, arrivals)
     assert _bag(snapshots.read_current(spark, root, arrivals.schema)) == first
+
+
+def test_a_load_without_log_entry_stays_invisible(spark, sf001):
+    arrivals = jobs.source(spark, sf001, "arrivals").limit(200)
+    path = scratch_path(spark, "stopped_load_test")
+    loads.load_extracts(spark, arrivals, path)
+    before = _bag(loads.read_monthly_fact(spark, path))
+    # What a load leaves behind when it stops between its files and its log entry.
+    spark.read.parquet(f"{path}/data").drop("load").write.partitionBy("extract").parquet(f"{path}/data/load=stopped")
+    assert _bag(loads.read_monthly_fact(spark, path)) == before
+
+
+def test_extract_names_that_folders_cannot_hold(spark, sf001):
+    # Made-up extract names: missing and empty.
+    rows = jobs.source(spark, sf001, "arrivals").limit(3).drop("source_file")
+    arrivals = rows.withColumn("source_file", F.lit(None).cast("string")).union(rows.withColumn("source_file", F.lit("")))
+    path = scratch_path(spark, "odd_names_test")
+    for _ in range(2):
+        loads.load_extracts(spark, arrivals, path)
+    counts = {r.extract: r["count"] for r in loads.read_monthly_fact(spark, path).groupBy("extract").count().collect()}
+    assert set(counts) == {None, ""} and counts[None] == counts[""] == rows.distinct().count()
+
+
+def test_refreshing_twice_adds_nothing_and_keeps_ids(spark, sf001):
+    folder = jobs.warehouse_root(spark, sf001)
+    old_ids = {r[0] for r in read_table(spark, folder, "dim_flight").select("flight_id").collect()}
+    extracts_to_add = jobs.source(spark, sf001, "corrections")
+    refresh.refresh_warehouse(spark, extracts_to_add, folder)
+    again = refresh.refresh_warehouse(spark, extracts_to_add, folder).collect()
+    assert again and all(r.added == 0 for r in again)
+    ids = [r[0] for r in read_table(spark, folder, "dim_flight").select("flight_id").collect()]
+    assert len(ids) == len(set(ids)) and old_ids < set(ids)
