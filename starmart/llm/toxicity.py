@@ -1,13 +1,14 @@
 """Toxicity scores from the nearest labelled examples by exact TF-IDF cosine.
 
-A bounded sample of labelled texts is indexed by the terms that toxic examples
-hold more often than chance; a term is a word or its first four letters, which
-covers inflected forms.  Term weights use document frequencies over the whole
-corpus.  The inverted index keeps, for each term and block of examples, the
-largest weight, so blocks that can't reach the nearest neighbours found so far
-are never opened, and the result is still exact.  Neighbours vote by their
-similarity, and the votes are calibrated on the examples themselves, each
-judged by the others.
+A bounded sample of labelled texts is indexed by all its terms; a term is a
+word or its first four letters, which covers inflected forms.  A term weighs
+more the rarer it is in the whole corpus and the further its share of toxic
+examples lies above chance, but none is left out, so rare insults and small
+samples count too.  The inverted index keeps, for each term and block of
+examples, the largest weight, so blocks that can't reach the nearest neighbours
+found so far are never opened, and the result is still exact.  Neighbours vote
+by their similarity, and the votes are calibrated on the examples themselves,
+each judged by the others.
 
 Rows: a null or empty text, like any without a known term, has no neighbours
 and gets the lowest calibrated score; labels that are null or belong to no
@@ -23,6 +24,7 @@ import string
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +35,12 @@ from starmart.llm.tables import ragged_ranges, read_table, text_slices
 
 # Labelled texts in the index: at most so many, half of them toxic.
 MAX_EXAMPLES = 4000
-# Standard deviations above chance that a term's share of toxic examples must lie.
-MIN_ASSOCIATION = 6.0
+# Weight of a term that toxic examples hold no more often than chance would give.
+PLAIN_WEIGHT = 0.1
 NEIGHBOURS = 20
+# Share of the examples above which a term's weights are stored for all of them.
+COMMON = 0.05
+# Texts compared with the examples at once.
 BLOCK = 64
 STEM = 4
 
@@ -51,70 +56,95 @@ def terms(text: str | None) -> Counter[str]:
     return found
 
 
+def unit(term: np.ndarray, n: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Terms that occur ``n`` times and their weights in a vector of unit length."""
+    weight = (1 + np.log(n)) * weights
+    return term, weight / max(np.linalg.norm(weight), 1e-12)
+
+
 @dataclass
 class Index:
-    """Block-max inverted index over the examples' TF-IDF vectors of unit length."""
+    """The examples' weighted term vectors of unit length, by term.
+
+    Terms of many examples are rows of the matrix ``common``, numbered by
+    ``common_row``; the others have postings.
+    """
 
     vocabulary: dict[str, int]
-    idf: np.ndarray
+    term_weights: np.ndarray
     toxic: np.ndarray
     example_ids: list
+    common_row: np.ndarray = field(init=False)
+    common: np.ndarray = field(init=False)
     pointers: np.ndarray = field(init=False)
     examples: np.ndarray = field(init=False)
     weights: np.ndarray = field(init=False)
-    block_max: np.ndarray = field(init=False)
 
     def build(self, counts: list[Counter[str]]) -> None:
-        """Fill the postings, sorted by term and block."""
-        vectors = [self.vector(c) for c in counts]
-        blocks = -(-len(counts) // BLOCK)
+        """Take in the examples."""
+        self.take([self.vector(c) for c in counts])
+
+    def take(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        """Take in the examples' vectors."""
         term = np.concatenate([t for t, _ in vectors])
-        example = np.repeat(np.arange(len(vectors)), [len(t) for t, _ in vectors])
+        example = np.repeat(np.arange(len(vectors), dtype=np.int32), [len(t) for t, _ in vectors])
         weight = np.concatenate([w for _, w in vectors])
-        order = np.lexsort((example, term))
-        term, self.examples, self.weights = term[order], example[order], weight[order]
-        slot = term * blocks + self.examples // BLOCK
-        self.pointers = np.searchsorted(slot, np.arange(len(self.vocabulary) * blocks + 1))
-        self.block_max = np.zeros(len(self.vocabulary) * blocks)
-        np.maximum.at(self.block_max, slot, self.weights)
-        self.block_max = self.block_max.reshape(-1, blocks)
+        frequent = np.bincount(term, minlength=len(self.vocabulary)) > COMMON * len(vectors)
+        self.common_row = np.where(frequent, np.cumsum(frequent) - 1, -1)
+        self.common = np.zeros((int(frequent.sum()), len(vectors)))
+        dense = frequent[term]
+        self.common[self.common_row[term[dense]], example[dense]] = weight[dense]
+        term, example, weight = term[~dense], example[~dense], weight[~dense]
+        order = np.argsort(term, kind="stable")
+        self.examples, self.weights = example[order], weight[order]
+        self.pointers = np.searchsorted(term[order], np.arange(len(self.vocabulary) + 1))
+
+    def known(self, counts: Counter[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Known terms of a text and how often they occur."""
+        term = np.fromiter(map(self.vocabulary.get, counts, repeat(-1)), np.int64, len(counts))
+        n = np.fromiter(counts.values(), np.int64, len(counts))
+        return term[term >= 0], n[term >= 0]
 
     def vector(self, counts: Counter[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Known terms of a text and their TF-IDF weights, scaled to unit length."""
-        known = [(self.vocabulary[t], n) for t, n in counts.items() if t in self.vocabulary]
-        term = np.array([t for t, _ in known], np.int64)
-        weight = (1 + np.log(np.array([n for _, n in known], float))) * self.idf[term]
-        return term, weight / max(np.linalg.norm(weight), 1e-12)
+        """Known terms of a text and their weights, scaled to unit length."""
+        term, n = self.known(counts)
+        return unit(term, n, self.term_weights[term])
 
     def nearest(self, counts: Counter[str], but: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """The most similar examples (without number ``but``) and their cosines, best first."""
-        term, weight = self.vector(counts)
-        if not len(term):
-            return np.zeros(0, np.int64), np.zeros(0)
-        blocks = self.block_max.shape[1]
-        bound = weight @ self.block_max[term]
-        order = np.argsort(-bound, kind="stable")
-        best, cosines = np.zeros(0, np.int64), np.zeros(0)
-        at, step = 0, 4
-        while at < blocks and bound[order[at]] > 0:
-            if len(best) == NEIGHBOURS and bound[order[at]] < cosines[-1]:
-                break
-            opened = order[at : at + step]
-            slots = (term[:, None] * blocks + opened).ravel()
-            lengths = self.pointers[slots + 1] - self.pointers[slots]
-            postings = ragged_ranges(self.pointers[slots], lengths)
-            sums = np.bincount(
-                self.examples[postings],
-                self.weights[postings] * np.repeat(np.repeat(weight, len(opened)), lengths),
-            )
-            if 0 <= but < len(sums):
-                sums[but] = 0
-            found = np.flatnonzero(sums)
-            best, cosines = np.concatenate([best, found]), np.concatenate([cosines, sums[found]])
-            top = np.lexsort((best, -cosines))[:NEIGHBOURS]
-            best, cosines = best[top], cosines[top]
-            at, step = at + step, step * 2
-        return best, cosines
+        return next(self.closest(iter([self.vector(counts)]), but))
+
+    def closest(
+        self, texts: Iterator[tuple[np.ndarray, np.ndarray]], but: int | None = -1
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text's vector the most similar examples and their cosines, best first.
+
+        Without example number ``but``, or, if that is None, without the
+        example of the text's own number.
+        """
+        number = 0
+        while vectors := list(islice(texts, BLOCK)):
+            asked = np.zeros((len(vectors), len(self.common)))
+            for row, (term, weight) in zip(asked, vectors):
+                common = self.common_row[term]
+                row[common[common >= 0]] = weight[common >= 0]
+            for sums, (term, weight) in zip(asked @ self.common, vectors):
+                starts = self.pointers[term]
+                lengths = self.pointers[term + 1] - starts
+                postings = ragged_ranges(starts, lengths)
+                sums += np.bincount(
+                    self.examples[postings], self.weights[postings] * np.repeat(weight, lengths), minlength=len(sums)
+                )
+                own = number if but is None else but
+                if own >= 0:
+                    sums[own] = 0
+                number += 1
+                # Equal examples tie, in whatever order their terms were added.
+                sums = np.round(sums, 12)
+                last = max(len(sums) - NEIGHBOURS, 0)
+                found = np.flatnonzero((sums >= np.partition(sums, last)[last]) & (sums > 0))
+                best = found[np.lexsort((found, -sums[found]))[:NEIGHBOURS]]
+                yield best, sums[best]
 
     def vote(self, nearest: np.ndarray, cosines: np.ndarray) -> float:
         """Share of toxic examples among the neighbours, weighted by similarity; 0 without any."""
@@ -163,57 +193,70 @@ def _examples(docs: DataFrame, labels: DataFrame, size: int) -> tuple[list, floa
     return sorted(found, key=lambda r: (str(r[0]), r[1])), float(share)
 
 
-def _vocabulary(counts: list[Counter[str]], toxic: np.ndarray, min_association: float) -> list[str]:
-    """Terms whose number of toxic examples lies far above what their frequency would give by chance."""
-    with_term = Counter(t for c in counts for t in c)
-    in_toxic = Counter(t for c, flag in zip(counts, toxic) if flag for t in c)
-    rate, n = toxic.mean(), len(counts)
-    chosen = []
-    for term, of_toxic in in_toxic.items():
-        total = with_term[term]
-        spread = np.sqrt(total * rate * (1 - rate) * max(1 - total / n, 1 / n))
-        if of_toxic - total * rate > min_association * spread:
-            chosen.append(term)
-    return sorted(chosen)
+def association(bad: np.ndarray, good: np.ndarray, rate: float) -> np.ndarray:
+    """Weights of terms by how far their share of toxic examples lies above the ``rate`` of all terms.
+
+    The likelihood ratio against chance also holds for terms of one or two
+    examples, of which there are many in long texts.
+    """
+    total = bad + good
+    ratio = bad * np.log(np.maximum(bad, 1) / np.maximum(total * rate, 1e-12))
+    ratio += good * np.log(np.maximum(good, 1) / np.maximum(total * (1 - rate), 1e-12))
+    return PLAIN_WEIGHT + np.sqrt(np.where(bad > total * rate, np.maximum(ratio, 0), 0))
 
 
 def document_frequencies(docs: DataFrame, vocabulary: dict[str, int]) -> tuple[np.ndarray, int]:
     """In how many of all documents each term occurs, and the number of documents."""
     size = len(vocabulary)
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)  # bounded by MAX_EXAMPLES
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
         totals = np.zeros(size + 1, np.int64)
         for batch in text_slices(batches):
             totals[size] += batch.num_rows
-            for text in batch.column("text").to_pylist():
-                found = {t for t in terms(text) if t in vocabulary}
-                for term in found:
-                    totals[vocabulary[term]] += 1
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(size + 1)), pa.array(totals)], ["term", "n"])
+            found = [i for text in batch.column("text").to_pylist() for i in map(known.get, terms(text)) if i is not None]
+            totals += np.bincount(np.array(found, np.int64), minlength=size + 1)
+        term = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(term), pa.array(totals[term])], ["term", "n"])
 
     sums = docs.select("text").mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
     totals = np.zeros(size + 1, np.int64)
-    for row in sums.collect():  # one row per vocabulary term
-        totals[row["term"]] = row["n"]
+    rows = sums.toArrow()  # one row per vocabulary term
+    totals[rows["term"].to_numpy()] = rows["n"].to_numpy()
     return totals[:size], int(totals[size])
 
 
-def fit(
-    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES,
-    min_association: float = MIN_ASSOCIATION,
-) -> Model:
+def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> Model:
     """Learn from ``labels`` (``doc_id, toxic``) and the texts they belong to."""
     examples, share = _examples(docs, labels, max_examples)
     counts = [c for _, _, c in examples]
     toxic = np.array([t for _, t, _ in examples], float)
-    chosen = _vocabulary(counts, toxic, min_association) if 0 < toxic.sum() < len(toxic) else []
-    if not chosen:
+    vocabulary = {t: i for i, t in enumerate(sorted({t for c in counts for t in c}))}
+    if not vocabulary or not 0 < toxic.sum() < len(toxic):
         return Model(None, np.zeros(1), np.full(1, share))
-    vocabulary = {t: i for i, t in enumerate(chosen)}
     frequency, n_docs = document_frequencies(docs, vocabulary)
-    index = Index(vocabulary, np.log(1 + n_docs / np.maximum(frequency, 1)), toxic, [i for i, _, _ in examples])
-    index.build(counts)
-    votes = np.array([index.vote(*index.nearest(c, but=i)) for i, c in enumerate(counts)])
+    return learnt(vocabulary, counts, toxic, [i for i, _, _ in examples], np.log(1 + n_docs / np.maximum(frequency, 1)), share)
+
+
+def learnt(
+    vocabulary: dict[str, int], counts: list[Counter[str]], toxic: np.ndarray, ids: list, rarity: np.ndarray, share: float
+) -> Model:
+    """The model of examples whose terms have this ``rarity``, for a toxic ``share`` of all documents."""
+    index = Index(vocabulary, rarity, toxic, ids)
+    known = [index.known(c) for c in counts]
+    bad, good = (
+        np.bincount(np.concatenate([t for (t, _), flag in zip(known, toxic) if flag == kind]), minlength=len(vocabulary))
+        for kind in (1, 0)
+    )
+    rate = toxic.mean()
+    index.term_weights = rarity * association(bad, good, rate)
+    index.take([unit(t, n, index.term_weights[t]) for t, n in known])
+    # An example's own label doesn't count in the weights of its terms when it is judged.
+    judged = (
+        unit(t, n, rarity[t] * association(bad[t] - flag, good[t] - (1 - flag), rate)) for (t, n), flag in zip(known, toxic)
+    )
+    votes = np.array([index.vote(*found) for found in index.closest(judged, but=None)])
     weights = np.where(toxic > 0, share / toxic.mean(), (1 - share) / (1 - toxic.mean()))
     return Model(index, *calibration(votes, toxic, weights))
 

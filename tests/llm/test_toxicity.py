@@ -45,13 +45,45 @@ def test_odd_texts(spark):
     texts = [f"you are a stupid fool number {i}" if i % 2 else f"have a lovely day number {i}" for i in range(60)]
     docs = documents(spark, texts + ODD_TEXTS)
     labels = spark.createDataFrame([(i, i % 2) for i in range(60)] + [(None, 1), (5000, 0), (3, None)], "doc_id long, toxic int")
-    model = toxicity.fit(docs, labels, min_association=3)
+    model = toxicity.fit(docs, labels)
     scores = {r["doc_id"]: r["score"] for r in toxicity.score(docs, model).collect()}
     assert len(scores) == len(texts + ODD_TEXTS) and scores[1] > 0.9 and scores[0] < 0.1 and scores[60] < 0.1
     kept = toxicity.without_toxic(docs, labels)
     assert kept.columns == docs.columns
 
 
+def made_up(rng: random.Random, words: list[str], insults: list[str]) -> str:
+    """A made-up text of 58 words and two insults, if there are any."""
+    text = rng.choices(words, k=58) + (rng.choices(insults, k=2) if insults else [])
+    return " ".join(rng.sample(text, k=len(text)))
+
+
+def test_rare_insults_of_a_minority_language(spark):
+    """Few toxic examples have the second language's own insults, which are made up for the test."""
+    rng = random.Random(5)
+    many, few = [f"word{i}" for i in range(200)], [f"{i}wort" for i in range(200)]
+    kinds = [(many, ["stupid", "fool"])] * 200 + [(many, [])] * 200 + [(few, ["dumm", "depp"])] * 30 + [(few, [])] * 30
+    texts = [made_up(rng, *kind) for kind in kinds]
+    labels = spark.createDataFrame([(i, int(bool(insults))) for i, (_, insults) in enumerate(kinds)], "doc_id long, toxic int")
+    asked = [(few, ["dumm", "depp"])] * 20 + [(few, [])] * 20
+    docs = documents(spark, texts + [made_up(rng, *kind) for kind in asked])
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score(docs, toxicity.fit(docs, labels)).collect()}
+    found = [scores[len(texts) + i] >= 0.5 for i in range(40)]
+    assert np.mean(found[:20]) > 0.85 and np.mean(found[20:]) < 0.15
+
+
+def test_few_labels(spark):
+    """Ten toxic examples are enough; the insults are made up for the test."""
+    rng = random.Random(6)
+    words = [f"word{i}" for i in range(200)]
+    kinds = [["stupid", "fool", "idiot", "loser"]] * 10 + [[]] * 58 + [["stupid", "fool", "idiot", "loser"]] * 10 + [[]] * 10
+    docs = documents(spark, [made_up(rng, words, insults) for insults in kinds])
+    labels = spark.createDataFrame([(i, int(i < 10)) for i in range(68)], "doc_id long, toxic int")
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score(docs, toxicity.fit(docs, labels)).collect()}
+    assert np.mean([scores[i] >= 0.5 for i in range(68, 78)]) > 0.85
+    assert np.mean([scores[i] >= 0.5 for i in range(78, 88)]) < 0.15
+
+
 def test_without_labels_or_documents(spark):
     docs = documents(spark, ["a", None])
     none = spark.createDataFrame([], "doc_id long, toxic int")
