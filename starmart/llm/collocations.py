@@ -1,13 +1,14 @@
 """Phrases whose words occur together far more often than apart.
 
-All phrases of up to five words are counted in three passes over the texts:
+All phrases of up to five words are counted in four passes over the texts:
 
 1. Words are counted.  A phrase can only be frequent if all its words are.
-2. Phrases of frequent words are dealt by hash, and each partition merges them
+2. Pairs of frequent words are dealt by hash, and each partition merges them
    into one Misra-Gries summary.  Its capacity exceeds the partition's mass
-   divided by the threshold, so every frequent phrase survives in bounded
-   memory, however many rare ones there are.
-3. Only survivors are counted again, exactly and by their words.
+   divided by the threshold, so every frequent pair survives in bounded memory,
+   however many rare ones there are.
+3. So are phrases of three to five words whose pairs all survived.
+4. Only survivors are counted again, exactly and by their words.
 
 Tasks look survivors up in a bitmap of fixed size.  A phrase that only shares
 the bit of a frequent one costs a row and is dropped by its exact count.
@@ -20,6 +21,7 @@ whatever their names, are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +40,9 @@ PHRASES_PER_LANGUAGE = 2000
 MAX_COUNTERS = 1 << 20
 # The bitmap of survivors has 2^FILTER_BITS bits (16 MB).
 FILTER_BITS = 27
-SLICE_BYTES = 16 << 20
-MAX_WORDS_KEPT = 1_000_000
+# Words that a task keeps with their numbers, and phrases that it adds up before passing them on.
+MAX_WORDS_KEPT = 300_000
+PORTION = 1 << 21
 
 # A phrase never crosses one of these characters; this byte, never part of UTF-8, stands for all of them.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -90,6 +93,19 @@ def _counted(hashes: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.n
     return hashes[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
+def _added_up(slices: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Counts of the hashes of several slices at once, as columns ``gram`` and ``n``."""
+    waiting, size = [], 0
+    for hashes in chain(slices, [None]):
+        if hashes is not None:
+            waiting.append(_counted(hashes))
+            size += len(waiting[-1][0])
+        if waiting and (hashes is None or size >= PORTION):
+            keys, counts = _counted(*map(np.concatenate, zip(*waiting)))
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["gram", "n"])
+            waiting, size = [], 0
+
+
 class Summary:
     """A Misra-Gries summary: counts too low by at most ``error``, which stays below ``threshold``."""
 
@@ -136,33 +152,44 @@ def _word_counts(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _Words()
-        for batch in text_slices(batches, max_bytes=SLICE_BYTES):
-            words, language, languages = known.read(batch)
-            keys, counts = _counted(next(known.phrases(words, language, languages))[words > 0])
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["gram", "n"])
+
+        def found() -> Iterator[np.ndarray]:
+            for batch in text_slices(batches):
+                words, *language = known.read(batch)
+                yield next(known.phrases(words, *language))[words > 0]
+
+        yield from _added_up(found())
 
     return docs.mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def _phrase_survivors(docs: DataFrame, frequent_words: np.ndarray, n_words: int, min_count: int) -> DataFrame:
-    """``gram``: hashes of the phrases of two and more words that may be frequent."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequent_words)
+def _survivors(docs: DataFrame, frequent: np.ndarray, longer: bool, mass: int, min_count: int) -> DataFrame:
+    """``gram``: hashes of the phrases that may be frequent, ``mass`` of them at most with repeats.
+
+    These are pairs of words marked in ``frequent``, or the ``longer`` phrases of marked pairs.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _Words()
-        for batch in text_slices(batches, max_bytes=SLICE_BYTES):
-            words, language, languages = known.read(batch)
-            found = []
-            for more, hashes in enumerate(known.phrases(words, language, languages)):
-                if more == 0:
-                    frequent = whole = (words > 0) & _marked(hashes, shared.value)
-                else:
-                    whole = whole[:-1] & frequent[more:]
-                    found.append(hashes[whole])
-            keys, counts = _counted(np.concatenate(found))
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["gram", "n"])
 
-    counters = 2 * (LONGEST - 1) * n_words // min_count + 1
+        def found() -> Iterator[np.ndarray]:
+            for batch in text_slices(batches):
+                words, *language = known.read(batch)
+                phrases = known.phrases(words, *language)
+                single = (words > 0) & _marked(next(phrases), shared.value)
+                hashes, linked = next(phrases), single[:-1] & single[1:]
+                if not longer:
+                    yield hashes[linked]
+                    continue
+                whole = linked = linked & _marked(hashes, shared.value)
+                for more, hashes in enumerate(phrases, 1):
+                    whole = whole[:-1] & linked[more:]
+                    yield hashes[whole]
+
+        yield from _added_up(found())
+
+    counters = 2 * mass // min_count + 1
     partitions = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-counters // MAX_COUNTERS))
     capacity = max(-(-counters // partitions), 1000)
 
@@ -187,7 +214,7 @@ def _exact_counts(docs: DataFrame, survivors: np.ndarray) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _Words()
-        for batch in text_slices(batches, max_bytes=SLICE_BYTES):
+        for batch in text_slices(batches):
             words, language, languages = known.read(batch)
             spelt = list(known.numbers)
             totals = np.bincount(language[words > 0], minlength=len(languages))
@@ -229,7 +256,8 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     n_words = words.agg(F.sum("n")).first()[0] or 0
     frequent = words.where(F.col("n") >= min_count).select("gram")
     bits = _bitmap(frequent)
-    bits |= _bitmap(_phrase_survivors(docs, bits.copy(), n_words, min_count))
+    for longer, lengths in ((False, 1), (True, LONGEST - 2)):
+        bits = bits | _bitmap(_survivors(docs, bits, longer, lengths * n_words, min_count))
     return stored(_exact_counts(docs, bits).where((F.col("size") == 0) | (F.col("n") >= min_count)), "phrase-counts")
 
 
