@@ -20,6 +20,7 @@ whatever their names, are ignored.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
 
@@ -38,11 +39,14 @@ LONGEST = 5
 PHRASES_PER_LANGUAGE = 2000
 # Counters that one summary needs at most in memory.
 MAX_COUNTERS = 1 << 20
+# Phrases are told apart by so many bits of their hashes until they are counted exactly.
+KEY_BITS = 40
 # The bitmap of survivors has 2^FILTER_BITS bits (16 MB).
 FILTER_BITS = 27
 # Words that a task keeps with their numbers, and phrases that it adds up before passing them on.
 MAX_WORDS_KEPT = 300_000
 PORTION = 1 << 21
+MAX_PHRASES_KEPT = 500_000
 
 # A phrase never crosses one of these characters; this byte, never part of UTF-8, stands for all of them.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -51,6 +55,11 @@ _TABLE = bytes.maketrans(PIECE_ENDS + bytes(range(65, 91)), _END * len(PIECE_END
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 
+def _hash(text: str | bytes) -> int:
+    """The hash that Spark's ``xxhash64`` gives a string, unsigned."""
+    return xxhash.xxh64_intdigest(text, seed=42)
+
+
 class _Words:
     """Numbers of words and their hashes, the same in every task; number 0 ends a piece."""
 
@@ -67,14 +76,14 @@ class _Words:
             self.start_afresh()
         texts = [t.translate(_TABLE).replace(_END, b" \xff ").split() + [_END] for t in utf8(batch.column("text"))]
         words, sizes = numbered(texts, self.numbers)
-        new = [xxhash.xxh3_64_intdigest(w) for w in list(self.numbers)[len(self.hashes) :]]
+        new = [_hash(w) for w in list(self.numbers)[len(self.hashes) :]]
         self.hashes = np.concatenate([self.hashes, np.array(new, np.uint64)])
         languages = pc.fill_null(batch.column("lang"), "und").dictionary_encode()
         return words, np.repeat(languages.indices.to_numpy(), sizes), languages.dictionary
 
     def phrases(self, words: np.ndarray, language: np.ndarray, languages: pa.Array) -> Iterator[np.ndarray]:
         """For 1, 2, ... words, the hash of the phrase from each place on; only right within a piece."""
-        seeds = np.array([xxhash.xxh3_64_intdigest(x or "", seed=1) for x in languages.to_pylist()], np.uint64)
+        seeds = np.array([_hash(x) for x in languages.to_pylist()], np.uint64)
         own = self.hashes[words]
         hashes = own ^ seeds[language] if len(seeds) else own
         yield hashes
@@ -98,11 +107,11 @@ def _added_up(slices: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
     waiting, size = [], 0
     for hashes in chain(slices, [None]):
         if hashes is not None:
-            waiting.append(_counted(hashes))
+            waiting.append(_counted((hashes >> np.uint64(64 - KEY_BITS)).astype(np.int64)))
             size += len(waiting[-1][0])
         if waiting and (hashes is None or size >= PORTION):
             keys, counts = _counted(*map(np.concatenate, zip(*waiting)))
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["gram", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["gram", "n"])
             waiting, size = [], 0
 
 
@@ -133,7 +142,7 @@ class Summary:
 
 def _bitmap(found: DataFrame) -> np.ndarray:
     """A bitmap of the hashes in column ``gram``, of fixed size."""
-    places = found.select(F.shiftrightunsigned("gram", 64 - FILTER_BITS).alias("place"))
+    places = found.select(F.shiftright("gram", KEY_BITS - FILTER_BITS).alias("place"))
     words = places.select(F.expr("int(place >> 6)").alias("word"), F.expr("1L << int(place & 63)").alias("bit"))
     rows = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()  # at most 2^(FILTER_BITS - 6) rows
     bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)
@@ -147,20 +156,24 @@ def _marked(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return (bits[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
 
 
+def _rows(languages: pa.Array, language: np.ndarray, texts: list[bytes], n: np.ndarray) -> pa.RecordBatch:
+    """Columns ``lang, phrase, n``, with languages by number."""
+    phrases = pa.array(texts, pa.binary()).cast(pa.string())
+    return pa.RecordBatch.from_arrays([languages.take(pa.array(language)), phrases, pa.array(n)], ["lang", "phrase", "n"])
+
+
 def _word_counts(docs: DataFrame) -> DataFrame:
-    """``gram, n``: how often each word occurs in its language, by its hash."""
+    """``lang, phrase, n``: how often each word occurs in its language."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _Words()
+        for batch in text_slices(batches):
+            words, language, languages = known.read(batch)
+            spelt = list(known.numbers)
+            pairs, n = np.unique((language.astype(np.int64) << 32 | words)[words > 0], return_counts=True)
+            yield _rows(languages, pairs >> 32, [spelt[w] for w in (pairs & 0xFFFFFFFF).tolist()], n)
 
-        def found() -> Iterator[np.ndarray]:
-            for batch in text_slices(batches):
-                words, *language = known.read(batch)
-                yield next(known.phrases(words, *language))[words > 0]
-
-        yield from _added_up(found())
-
-    return docs.mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    return docs.mapInArrow(run, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def _survivors(docs: DataFrame, frequent: np.ndarray, longer: bool, mass: int, min_count: int) -> DataFrame:
@@ -209,56 +222,57 @@ def _survivors(docs: DataFrame, frequent: np.ndarray, longer: bool, mass: int, m
 
 
 def _exact_counts(docs: DataFrame, survivors: np.ndarray) -> DataFrame:
-    """``lang, phrase, size, n`` of all marked phrases, and of all words together as size 0."""
+    """``lang, phrase, n`` of all marked phrases of two and more words."""
     shared = docs.sparkSession.sparkContext.broadcast(survivors)
 
+    def found(known: _Words, batch: pa.RecordBatch) -> Iterator[tuple[tuple[str, bytes], int]]:
+        """Each language and phrase of one slice and how often it occurs."""
+        words, language, languages = known.read(batch)
+        spelt, names = list(known.numbers), languages.to_pylist()
+        place, number, texts = np.arange(len(words)), language.astype(np.int64), [(x, b"") for x in names]
+        # Phrases get numbers: that of the phrase without its last word and that word name a longer one.
+        for more, hashes in enumerate(known.phrases(words, language, languages)):
+            fits = place + more < len(words)
+            place, number = place[fits], number[fits]
+            last = words[place + more]
+            fits = (last > 0) & _marked(hashes[place], shared.value)
+            place = place[fits]
+            pairs, number, n = np.unique(number[fits] << 32 | last[fits], return_inverse=True, return_counts=True)
+            before = [texts[i] for i in (pairs >> 32).tolist()]
+            added = [spelt[w] for w in (pairs & 0xFFFFFFFF).tolist()]
+            texts = [(x, text + b" " + w if more else w) for (x, text), w in zip(before, added)]
+            if more:
+                yield from zip(texts, n.tolist())
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Words()
-        for batch in text_slices(batches):
-            words, language, languages = known.read(batch)
-            spelt = list(known.numbers)
-            totals = np.bincount(language[words > 0], minlength=len(languages))
-            yield pa.RecordBatch.from_arrays(
-                [languages, pa.array([""] * len(languages)), pa.array([0] * len(languages), pa.int32()), pa.array(totals)],
-                ["lang", "phrase", "size", "n"],
-            )
-            place = np.arange(len(words))
-            # Phrases get numbers: that of the phrase without its last word and that word name a longer one.
-            number, texts, spoken = language.astype(np.int64), [b""] * len(languages), np.arange(len(languages))
-            for more, hashes in enumerate(known.phrases(words, language, languages)):
-                fits = place + more < len(words)
-                place, number = place[fits], number[fits]
-                last = words[place + more]
-                fits = (last > 0) & _marked(hashes[place], shared.value)
-                place, number, last = place[fits], number[fits], last[fits]
-                pairs, number, n = np.unique(number << 32 | last, return_inverse=True, return_counts=True)
-                before = (pairs >> 32).tolist()
-                added = [spelt[w] for w in (pairs & 0xFFFFFFFF).tolist()]
-                texts = [texts[b] + b" " + w for b, w in zip(before, added)] if more else added
-                spoken = spoken[before] if before else spoken[:0]
-                yield pa.RecordBatch.from_arrays(
-                    [languages.take(pa.array(spoken)), pa.array(texts, pa.binary()).cast(pa.string()),
-                     pa.array(np.full(len(n), more + 1, np.int32)), pa.array(n)],
-                    ["lang", "phrase", "size", "n"],
-                )
-
-    rows = docs.mapInArrow(count, "lang string, phrase string, size int, n long")
-    return rows.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
-
-
-def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
-    """``lang, phrase, size, n``: every phrase of one to five words that occurs ``min_count`` times in a language.
-
-    Each language also has a row of size 0 with its number of words.
+        known, counts = _Words(), Counter()
+        for batch in chain(text_slices(batches), [None]):
+            if batch is not None:
+                for phrase, n in found(known, batch):
+                    counts[phrase] += n
+            if batch is None or len(counts) > MAX_PHRASES_KEPT:
+                names = pa.array([x for x, _ in counts], pa.string())
+                yield _rows(names, np.arange(len(counts)), [text for _, text in counts], np.array(list(counts.values()), np.int64))
+                counts.clear()
+
+    return docs.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+
+
+def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataFrame, DataFrame]:
+    """``lang, phrase, n`` of every phrase of one to five words that occurs ``min_count`` times in a language.
+
+    The second table, ``lang, n``, counts all words of each language.
     """
     docs = docs.select("text", F.col("lang").cast("string").alias("lang"))
     words = stored(_word_counts(docs), "word-counts")
-    n_words = words.agg(F.sum("n")).first()[0] or 0
-    frequent = words.where(F.col("n") >= min_count).select("gram")
-    bits = _bitmap(frequent)
+    totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
+    n_words = totals.agg(F.sum("n")).first()[0] or 0
+    frequent = words.where(F.col("n") >= min_count)
+    key = F.shiftrightunsigned(F.xxhash64("phrase").bitwiseXOR(F.xxhash64("lang")), 64 - KEY_BITS)
+    bits = _bitmap(frequent.select(key.alias("gram")))
     for longer, lengths in ((False, 1), (True, LONGEST - 2)):
         bits = bits | _bitmap(_survivors(docs, bits, longer, lengths * n_words, min_count))
-    return stored(_exact_counts(docs, bits).where((F.col("size") == 0) | (F.col("n") >= min_count)), "phrase-counts")
+    return frequent.union(stored(_exact_counts(docs, bits).where(F.col("n") >= min_count), "phrase-counts")), totals
 
 
 def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = PHRASES_PER_LANGUAGE) -> DataFrame:
@@ -267,12 +281,9 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = PHRASES
     The score tells how many times more often the phrase occurs than its parts
     would meet by chance, in thousandths, at the cut where this is least.  Phrases that only occur within one longer phrase are left out.
     """
-    counts = phrase_counts(docs, min_count)
-    parts = counts.where("size > 0").select("lang", "phrase", F.col("n").alias("a"))
-    totals = counts.where("size = 0").select("lang", "n")
-    phrases = counts.where("size > 1").select(
-        "lang", "phrase", "size", F.col("n").alias("a"), F.split("phrase", " ").alias("words")
-    )
+    parts, totals = phrase_counts(docs, min_count)
+    parts = parts.withColumnRenamed("n", "a")
+    phrases = parts.withColumn("words", F.split("phrase", " ")).withColumn("size", F.size("words")).where("size > 1")
 
     # A shorter phrase is as frequent as a longer one around it only if this holds for one more word already.
     inner = phrases.where("size > 2").select(
