@@ -4,9 +4,10 @@ A bounded sample of labelled texts is indexed by all its terms; a term is a
 word or its first four letters, which covers inflected forms.  A term weighs
 more the rarer it is in the whole corpus and the further its share of toxic
 examples lies above chance, but none is left out, so rare insults and small
-samples count too.  The inverted index keeps, for each term and block of
-examples, the largest weight, so blocks that can't reach the nearest neighbours
-found so far are never opened, and the result is still exact.  Neighbours vote
+samples count too.  Rare terms have postings.  For terms of many examples the
+index also keeps the largest weight in each block of examples, so blocks that
+can't reach the nearest neighbours found so far are never opened, and the
+result is still exact.  Neighbours vote
 by their similarity, and the votes are calibrated on the examples themselves,
 each judged by the others.
 
@@ -32,6 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.tables import ragged_ranges, read_table, text_slices
+from starmart.llm.words import Numbers, numbered
 
 # Labelled texts in the index: at most so many, half of them toxic.
 MAX_EXAMPLES = 4000
@@ -40,22 +42,54 @@ PLAIN_WEIGHT = 0.1
 NEIGHBOURS = 20
 # Share of the examples above which a term's weights are stored for all of them.
 COMMON = 0.05
-# Texts compared with the examples at once.
-BLOCK = 64
+# Texts compared with the examples at once, and examples that are skipped together.
+BLOCK = 256
+EXAMPLES_PER_BLOCK = 128
+MAX_WORDS_KEPT = 300_000
 STEM = 4
 
 
+def word_terms(word: str) -> tuple[str, ...]:
+    """The terms of a lower-case word: itself without punctuation, and its stem (marked by ``*``)."""
+    word = word.strip(string.punctuation)
+    return (word, word[:STEM] + "*") if word else ()
+
+
 def terms(text: str | None) -> Counter[str]:
-    """Counts of a text's lower-case words and word stems (marked by ``*``)."""
+    """Counts of a text's lower-case words and word stems."""
     found: Counter[str] = Counter()
     for word, n in Counter((text or "").lower().split()).items():
-        word = word.strip(string.punctuation)
-        if word:
-            found[word] += n
-            found[word[:STEM] + "*"] += n
+        for term in word_terms(word):
+            found[term] += n
     return found
 
 
+class Reader:
+    """Reads texts as numbers of known terms, looking each distinct word up once."""
+
+    def __init__(self, vocabulary: dict[str, int]) -> None:
+        self.vocabulary = vocabulary
+        self.start_afresh()
+
+    def start_afresh(self) -> None:
+        self.numbers, self.known = Numbers(), np.zeros((0, 2), np.int64)
+
+    def read(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text number, term number and count of all known terms, in this order."""
+        if len(self.numbers) > MAX_WORDS_KEPT:
+            self.start_afresh()
+        words, sizes = numbered([(text or "").lower().split() for text in texts], self.numbers)
+        new = [
+            [self.vocabulary.get(term, -1) for term in word_terms(word)] or [-1, -1]
+            for word in islice(self.numbers, len(self.known), None)
+        ]
+        self.known = np.concatenate([self.known, np.array(new, np.int64).reshape(-1, 2)])
+        found = self.known[words]
+        keys = np.repeat(np.arange(len(texts)), sizes)[:, None] * len(self.vocabulary) + found
+        keys, n = np.unique(keys[found >= 0], return_counts=True)
+        return *np.divmod(keys, max(len(self.vocabulary), 1)), n
+
+
 def unit(term: np.ndarray, n: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Terms that occur ``n`` times and their weights in a vector of unit length."""
     weight = (1 + np.log(n)) * weights
@@ -64,18 +98,21 @@ def unit(term: np.ndarray, n: np.ndarray, weights: np.ndarray) -> tuple[np.ndarr
 
 @dataclass
 class Index:
-    """The examples' weighted term vectors of unit length, by term.
+    """The examples' weighted term vectors of unit length, by term and block of examples.
 
-    Terms of many examples are rows of the matrix ``common``, numbered by
-    ``common_row``; the others have postings.
+    Similar examples share a block.  Terms of many examples are rows of the
+    matrix ``common``, numbered by ``common_row``, and ``most`` holds their
+    largest weight in each block; the others have postings.
     """
 
     vocabulary: dict[str, int]
     term_weights: np.ndarray
     toxic: np.ndarray
     example_ids: list
+    order: np.ndarray = field(init=False)
     common_row: np.ndarray = field(init=False)
     common: np.ndarray = field(init=False)
+    most: np.ndarray = field(init=False)
     pointers: np.ndarray = field(init=False)
     examples: np.ndarray = field(init=False)
     weights: np.ndarray = field(init=False)
@@ -88,16 +125,23 @@ class Index:
         """Take in the examples' vectors."""
         term = np.concatenate([t for t, _ in vectors])
         example = np.repeat(np.arange(len(vectors), dtype=np.int32), [len(t) for t, _ in vectors])
-        weight = np.concatenate([w for _, w in vectors])
+        weight = np.concatenate([w for _, w in vectors]).astype(np.float32)
         frequent = np.bincount(term, minlength=len(self.vocabulary)) > COMMON * len(vectors)
         self.common_row = np.where(frequent, np.cumsum(frequent) - 1, -1)
-        self.common = np.zeros((int(frequent.sum()), len(vectors)))
+        common = np.zeros((int(frequent.sum()), len(vectors)), np.float32)
         dense = frequent[term]
-        self.common[self.common_row[term[dense]], example[dense]] = weight[dense]
-        term, example, weight = term[~dense], example[~dense], weight[~dense]
-        order = np.argsort(term, kind="stable")
-        self.examples, self.weights = example[order], weight[order]
-        self.pointers = np.searchsorted(term[order], np.arange(len(self.vocabulary) + 1))
+        common[self.common_row[term[dense]], example[dense]] = weight[dense]
+        # Examples that share their weightiest common term come next to each other.
+        lead = common.argmax(axis=0) if len(common) else np.zeros(len(vectors), np.int64)
+        self.order = np.lexsort((lead, self.toxic[: len(vectors)]))
+        self.common = np.ascontiguousarray(common[:, self.order])
+        self.most = np.maximum.reduceat(self.common, np.arange(0, len(vectors), EXAMPLES_PER_BLOCK), axis=1)
+        place = np.empty(len(vectors), np.int32)
+        place[self.order] = np.arange(len(vectors))
+        term, example, weight = term[~dense], place[example[~dense]], weight[~dense]
+        by_term = np.argsort(term, kind="stable")
+        self.examples, self.weights = example[by_term], weight[by_term]
+        self.pointers = np.searchsorted(term[by_term], np.arange(len(self.vocabulary) + 1))
 
     def known(self, counts: Counter[str]) -> tuple[np.ndarray, np.ndarray]:
         """Known terms of a text and how often they occur."""
@@ -110,6 +154,12 @@ class Index:
         term, n = self.known(counts)
         return unit(term, n, self.term_weights[term])
 
+    def vectors(self, text: np.ndarray, term: np.ndarray, n: np.ndarray, n_texts: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The vector of each text, from what a ``Reader`` has read."""
+        cuts = np.searchsorted(text, np.arange(n_texts + 1))
+        for a, b in zip(cuts, cuts[1:]):
+            yield unit(term[a:b], n[a:b], self.term_weights[term[a:b]])
+
     def nearest(self, counts: Counter[str], but: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """The most similar examples (without number ``but``) and their cosines, best first."""
         return next(self.closest(iter([self.vector(counts)]), but))
@@ -122,29 +172,53 @@ class Index:
         Without example number ``but``, or, if that is None, without the
         example of the text's own number.
         """
-        number = 0
+        number, n_examples = 0, len(self.order)
         while vectors := list(islice(texts, BLOCK)):
-            asked = np.zeros((len(vectors), len(self.common)))
-            for row, (term, weight) in zip(asked, vectors):
+            asked = np.zeros((len(vectors), len(self.common)), np.float32)
+            sums = np.zeros((len(vectors), n_examples), np.float32)
+            for i, (term, weight) in enumerate(vectors):
                 common = self.common_row[term]
-                row[common[common >= 0]] = weight[common >= 0]
-            for sums, (term, weight) in zip(asked @ self.common, vectors):
+                asked[i, common[common >= 0]] = weight[common >= 0]
+                term, weight = term[common < 0], weight[common < 0]
                 starts = self.pointers[term]
                 lengths = self.pointers[term + 1] - starts
                 postings = ragged_ranges(starts, lengths)
-                sums += np.bincount(
-                    self.examples[postings], self.weights[postings] * np.repeat(weight, lengths), minlength=len(sums)
+                sums[i] = np.bincount(
+                    self.examples[postings], self.weights[postings] * np.repeat(weight, lengths), minlength=n_examples
                 )
+            for row in self._with_common(sums, asked):
                 own = number if but is None else but
-                if own >= 0:
-                    sums[own] = 0
                 number += 1
                 # Equal examples tie, in whatever order their terms were added.
-                sums = np.round(sums, 12)
-                last = max(len(sums) - NEIGHBOURS, 0)
-                found = np.flatnonzero((sums >= np.partition(sums, last)[last]) & (sums > 0))
-                best = found[np.lexsort((found, -sums[found]))[:NEIGHBOURS]]
-                yield best, sums[best]
+                row = np.round(row, 6)
+                last = max(n_examples - NEIGHBOURS - 1, 0)
+                found = np.flatnonzero((row >= np.partition(row, last)[last]) & (row > 0))
+                found, cosines = self.order[found], row[found].astype(float)
+                found, cosines = found[found != own], cosines[found != own]
+                best = np.lexsort((found, -cosines))[:NEIGHBOURS]
+                yield found[best], cosines[best]
+
+    def _with_common(self, sums: np.ndarray, asked: np.ndarray) -> np.ndarray:
+        """Cosines from ``sums`` over rarer terms and the weights ``asked`` of common ones.
+
+        A block whose largest weights can't lift any of its examples among a
+        text's nearest ones is skipped for that text and left at 0.
+        """
+        starts = np.arange(0, sums.shape[1], EXAMPLES_PER_BLOCK)
+        bounds = asked @ self.most + np.maximum.reduceat(sums, starts, axis=1) + 1e-4
+        result = np.zeros_like(sums)
+        nearest = np.zeros((len(sums), NEIGHBOURS + 1), np.float32)
+        first = bounds.argmax(axis=1)
+        # Each text's most promising block comes first, so that few others are left.
+        for turn in (True, False):
+            for block, start in enumerate(starts.tolist()):
+                rows = np.flatnonzero((first == block) if turn else (first != block) & (bounds[:, block] >= nearest.min(axis=1)))
+                if len(rows):
+                    part = slice(start, start + EXAMPLES_PER_BLOCK)
+                    found = sums[rows, part] + asked[rows] @ self.common[:, part]
+                    result[rows, part] = found
+                    nearest[rows] = np.partition(np.concatenate([nearest[rows], found], axis=1), -NEIGHBOURS - 1)[:, -NEIGHBOURS - 1 :]
+        return result
 
     def vote(self, nearest: np.ndarray, cosines: np.ndarray) -> float:
         """Share of toxic examples among the neighbours, weighted by similarity; 0 without any."""
@@ -211,12 +285,11 @@ def document_frequencies(docs: DataFrame, vocabulary: dict[str, int]) -> tuple[n
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)  # bounded by MAX_EXAMPLES
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
+        reader = Reader(shared.value)
         totals = np.zeros(size + 1, np.int64)
         for batch in text_slices(batches):
             totals[size] += batch.num_rows
-            found = [i for text in batch.column("text").to_pylist() for i in map(known.get, terms(text)) if i is not None]
-            totals += np.bincount(np.array(found, np.int64), minlength=size + 1)
+            totals += np.bincount(reader.read(batch.column("text").to_pylist())[1], minlength=size + 1)
         term = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(term), pa.array(totals[term])], ["term", "n"])
 
@@ -268,10 +341,11 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         lowest, index = model.score(0.0), model.index
+        reader = Reader(index.vocabulary) if index else None
         for batch in text_slices(batches):
             scores, evidence = [], []
-            for text in batch.column("text").to_pylist():
-                nearest, cosines = index.nearest(terms(text)) if index else ([], [])
+            found = index.closest(index.vectors(*reader.read(batch.column("text").to_pylist()), batch.num_rows)) if index else None
+            for nearest, cosines in found or repeat(([], []), batch.num_rows):
                 scores.append(model.score(index.vote(nearest, cosines)) if len(nearest) else lowest)
                 evidence.append([
                     {"example_id": str(index.example_ids[i]), "similarity": float(c), "toxic": bool(index.toxic[i])}
