@@ -29,8 +29,9 @@ SPACE = r"[\x20\x09-\x0D]"
 CORE_SHARE = 0.75
 STEPS = 3
 FALSE_ALARMS = 1e-5
-# Transformed statistics and the spread that each is granted besides its own.
-DIMENSIONS = {"word_length": 0.1, "symbols": 0.5, "line_copies": 0.5, "repetition": 0.15}
+# Transformed statistics and the spread that each is granted besides its own.  It
+# is small enough that any one of them can reject a text in a group without spread.
+DIMENSIONS = {"word_length": 0.1, "symbols": 0.5, "line_copies": 0.5, "repetition": 0.12}
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:

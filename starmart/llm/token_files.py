@@ -104,6 +104,7 @@ def write_tokens(
         .sortWithinPartitions("doc_id", "text")
         .mapInArrow(run, f"doc_id {kind}, file_offset long, n_tokens long, ids array<int>")
         .write.option("compression", "zstd")
+        .option("maxRecordsPerFile", 0)  # offsets count within a task, which writes one file
         .option("orc.stripe.size", stripe_mb << 20)
         .option("orc.create.index", "true")
         .option("orc.bloom.filter.columns", "doc_id")

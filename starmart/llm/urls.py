@@ -78,16 +78,25 @@ def lexical_features(urls: DataFrame) -> DataFrame:
 
 
 def train(rows: DataFrame, max_urls: int = MAX_TRAINING_URLS, trees: int = 12, depth: int = 3) -> PipelineModel | None:
-    """Fit the trees on a hash sample of about ``max_urls`` rows; None if it has no blocked URL."""
-    share = min(1.0, max_urls / max(rows.count(), 1))
-    chosen = F.pmod(F.xxhash64(F.lit("sample"), "url"), F.lit(1_000_000)) < int(share * 1_000_000)
-    sample = rows.where(chosen).select(
-        *FEATURES,
-        F.coalesce((F.col("found.verdict") == "block").cast("double"), F.lit(0.0)).alias("label"),
-        F.when(F.col("found").isNull(), UNLISTED_WEIGHT).otherwise(1.0).alias("weight"),
+    """Fit the trees on hash samples of about ``max_urls / 2`` blocked and as many other rows.
+
+    A sampled row weighs as much as the rows that it stands for, so the trees
+    see the true share of blocked URLs however rare they are.  None if no URL
+    is blocked.
+    """
+    blocked = F.coalesce(F.col("found.verdict") == "block", F.lit(False))
+    n_blocked, n_all = rows.agg(F.count_if(blocked), F.count("*")).first()
+    if not n_blocked:
+        return None
+    shares = [min(1.0, max_urls / 2 / max(n, 1)) for n in (n_blocked, n_all - n_blocked)]
+    share = F.when(blocked, shares[0]).otherwise(shares[1])
+    place = F.shiftrightunsigned(F.xxhash64(F.lit("sample"), "page_id", "url"), 11) / float(1 << 53)  # from 0 to 1
+    sample = rows.where(place < share).select(
+        *FEATURES, blocked.cast("double").alias("label"),
+        (F.when(F.col("found").isNull(), UNLISTED_WEIGHT).otherwise(1.0) * min(shares) / share).alias("weight"),
     ).repartition(4)  # few rows, and every tree level is a pass over them
     if not sample.where("label = 1").limit(1).count():
-        return None
+        return None  # equal rows share one place, so all may be missed
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     classifier = GBTClassifier(maxIter=trees, maxDepth=depth, weightCol="weight", seed=7)
     return PipelineModel([assembler, classifier.fit(assembler.transform(sample))])

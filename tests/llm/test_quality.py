@@ -47,6 +47,25 @@ def test_stored_documents(spark, sf001):
     assert sum(good) > 0.7 * len(good)
 
 
+def test_each_statistic_rejects_on_its_own(spark):
+    """Made-up texts without symbols, repeated lines or repeated words, and one outlier for each."""
+    rng = random.Random(6)
+
+    def words(n=200, low=3, high=8):
+        return ["".join(rng.choices("abcdefgh", k=rng.randrange(low, high))) for _ in range(n)]
+
+    plain_texts = ["\n".join(" ".join(words(20)) for _ in range(10)) for _ in range(300)]
+    base = words()
+    odd = [
+        " ".join(words(200, 10, 25)), " ".join(w + "#$" for w in base), " ".join(base) + "\nabc" * 60,
+        " ".join(base[:152] + base[104:152]),
+    ]
+    docs = documents(spark, plain_texts + odd).withColumn("lang", quality.F.lit("xx"))
+    rows = {r["doc_id"]: r for r in quality.judge_quality(docs).collect()}
+    assert sum(rows[i]["kept"] for i in range(300)) >= 299
+    assert [rows[300 + i]["kept"] or rows[300 + i]["base_failed"] for i in range(4)] == [False] * 4
+
+
 def test_outliers_go_and_ordinary_documents_stay(spark):
     """Texts are made up: two groups with different word lengths, some full of symbols."""
     rng = random.Random(4)

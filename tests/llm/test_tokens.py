@@ -69,6 +69,14 @@ def test_token_files_read_back_in_document_order(spark, library, tmp_path):
     check_files(spark, docs, library, str(tmp_path / "tokens"))
 
 
+def test_token_files_with_a_row_limit_for_files(spark, library, tmp_path):
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 4)
+    try:
+        check_files(spark, documents(spark, ODD_TEXTS * 3), library, str(tmp_path / "tokens"))
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+
+
 def test_token_files_of_repeated_and_no_documents(spark, library, tmp_path):
     docs = documents(spark, ["b", "a b", None])
     check_files(spark, docs.union(docs), library, str(tmp_path / "twice"))

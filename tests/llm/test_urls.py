@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from starmart.llm import urls
 
 
@@ -53,6 +55,23 @@ def test_trees_generalise_from_listed_urls(spark):
     assert len(rows) == 20 and sum(r["verdict"] == "block" for r in rows) >= 12
 
 
+def test_few_blocked_urls_among_many_still_train(spark):
+    """One in 150 listed URLs is blocked and most are outside the sample; all made up for the test."""
+    bad = [f"http://s{i}.bad.test/{i * 7919:012d}/{i:09d}?a={i}&b=1&c=2" for i in range(200)]
+    good = [f"http://good{i % 7}.test/page{i}/about" for i in range(30_000)]
+    rules = [("block", "bad.test", "/"), *[("allow", f"good{i}.test", "/") for i in range(7)]]
+    host, path = urls.host_and_path()
+    rows = urls.lexical_features(
+        pages(spark, bad + good).select("page_id", "url", host.alias("host"), path.alias("path"))
+        .withColumn("found", urls.rule_for(rules))
+    ).selectExpr("*", "0.5 AS suffix_share", "0.1 AS suffix_blocked")
+    held_out = F.col("page_id") % 5 == 0
+    model = urls.train(rows.where(~held_out), max_urls=200)
+    judged = model.transform(rows.where(held_out)).groupBy((F.col("found.verdict") == "block").alias("bad")).agg(F.avg("prediction")).collect()
+    found = dict(map(tuple, judged))
+    assert found[True] > 0.9 and found[False] < 0.01
+
+
 def test_no_pages_or_no_blocked_ones(spark):
     assert urls.judge_urls(pages(spark, ODD).limit(0)).count() == 0
     rows = urls.judge_urls(pages(spark, ["http://a.test/", None])).collect()
