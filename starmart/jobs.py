@@ -430,16 +430,14 @@ def resent_record_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_arrivals_latest(spark: SparkSession, root: str) -> DataFrame:
-    """One current row per record, merged extract by extract into a keyed table and read back.
+    """One current row per record, merged into a keyed table and read back.
 
-    Each merge appends its extract's rows and records them in a log, so a merge
-    stopped part-way leaves the table as it was and replaying it changes nothing.
+    All extracts that wait go into one merge.  It appends their latest versions
+    and records them in a log, so a merge stopped part-way leaves the table as
+    it was and replaying an extract changes nothing.
     """
     table = scratch_path(spark, "arrivals_latest")
-    rows = source(spark, root, "arrivals")
-    names = [r[0] for r in rows.select("source_file").distinct().orderBy("source_file").collect()]
-    for name in names:
-        snapshots.merge_batch(spark, table, rows.where(rows["source_file"].eqNullSafe(name)))
+    snapshots.merge_batch(spark, table, source(spark, root, "arrivals"))
     return snapshots.read_current(spark, table, schemas.ARRIVALS)
 
 

@@ -68,8 +68,8 @@ def section_intervals(lines: DataFrame) -> DataFrame:
     """One row per section: ``file_name, section, kind, start_line, end_line``.
 
     Entries of a section are the lines after ``start_line`` up to and including
-    ``end_line``.  A section without a closer runs to the next opener or the end
-    of its file.
+    ``end_line``.  A section without a closer runs to the next ``value`` line or
+    the end of its file.  A comment list may lie inside a value section.
     """
     flagged = lines.select(
         "file_name",
@@ -88,17 +88,20 @@ def section_intervals(lines: DataFrame) -> DataFrame:
     ahead = Window.partitionBy("file_name").orderBy("line_no").rowsBetween(
         Window.currentRow, Window.unboundedFollowing
     )
+    later = Window.partitionBy("file_name").orderBy("line_no").rowsBetween(1, Window.unboundedFollowing)
     is_opener = (F.col("value_name") != "") | (F.col("comment_name") != "")
     marked = events.select(
         "*",
         F.min(F.when(F.col("has_semicolon"), F.col("line_no"))).over(ahead).alias("next_semicolon"),
         F.min(F.when(F.col("has_comment_end"), F.col("line_no"))).over(ahead).alias("next_comment_end"),
+        F.min(F.when(F.col("value_name") != "", F.col("line_no"))).over(later).alias("next_value"),
     )
     openers = marked.where(is_opener)
     kind = F.when(F.col("value_name") != "", F.lit("value")).otherwise(F.lit("comment"))
-    closer = F.when(kind == "value", F.col("next_semicolon")).otherwise(F.col("next_comment_end"))
-    # Only a section's own closer ends it: a remark inside does not.
-    end_line = F.coalesce(closer, F.lit(2**31 - 1))
+    # Only a section's own closer ends it: a remark inside does not, nor does the next section's closer.
+    own_semicolon = F.when(F.coalesce(F.col("next_semicolon") < F.col("next_value"), F.lit(True)), F.col("next_semicolon"))
+    closer = F.when(kind == "value", own_semicolon).otherwise(F.col("next_comment_end"))
+    end_line = F.coalesce(closer, F.col("next_value") - 1, F.lit(2**31 - 1))
     return openers.select(
         "file_name",
         F.when(kind == "value", F.col("value_name")).otherwise(F.col("comment_name")).alias("section"),
@@ -148,10 +151,16 @@ def parse_label_entries(lines: DataFrame) -> DataFrame:
     inside = ln.join(
         iv,
         (F.col("ln.file_name") == F.col("iv.file_name"))
-        & (F.col("ln.line_no") > F.col("iv.start_line"))
+        & (F.col("ln.line_no") >= F.col("iv.start_line"))
         & (F.col("ln.line_no") <= F.col("iv.end_line")),
         "inner",
     )
+    # A line inside two sections belongs to the one opened last; a line that opens a section is no entry.
+    inside = (
+        inside.groupBy("ln.file_name", "ln.line_no")
+        .agg(F.max_by(F.struct(F.struct("ln.*").alias("ln"), F.struct("iv.*").alias("iv")), "iv.start_line").alias("last"))
+        .select("last.*").where("ln.line_no > iv.start_line")
+    )
     on_closer = F.col("ln.line_no") == F.col("iv.closer_line")
     content = (
         F.when(on_closer & (F.col("iv.kind") == "value"), F.regexp_extract("ln.line", BEFORE_SEMICOLON, 1))

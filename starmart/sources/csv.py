@@ -64,7 +64,8 @@ def read_csv_typed(
 
 def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Read a headed CSV of unknown layout, inferring types (for exploring new files only)."""
-    return spark.read.option("header", True).option("inferSchema", True).option("sep", sep).csv(path)
+    reader = spark.read.option("header", True).option("inferSchema", True).option("sep", sep)
+    return reader.option("escape", '"').csv(path)  # a quote inside a quoted value is doubled
 
 
 def read_demographics_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -60,6 +60,20 @@ def _run_complete(aggregated: DataFrame, state_root: str, name: str) -> None:
     query.awaitTermination()
 
 
+def _append(rows: DataFrame, path: str, checkpoint: str, name: str) -> None:
+    """Append the stream ``rows`` to Parquet files under ``path``, each row exactly once."""
+    query = (
+        rows.writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .option("path", path)
+        .queryName(name)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
 def _result(spark: SparkSession, state_root: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{state_root}/result")
 
@@ -107,18 +121,7 @@ def extract_monitor(spark: SparkSession, landing: str, state_root: str) -> DataF
 def dedup_records(spark: SparkSession, landing: str, state_root: str) -> DataFrame:
     """Each record once, appended exactly once to a Parquet sink; returns the sink's rows."""
     out = f"{state_root}/records"
-    query = (
-        arrival_stream(spark, landing)
-        .dropDuplicates(RECORD_KEY)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", f"{state_root}/checkpoint")
-        .option("path", out)
-        .queryName("dedup_records")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    _append(arrival_stream(spark, landing).dropDuplicates(RECORD_KEY), out, f"{state_root}/checkpoint", "dedup_records")
     return spark.read.schema(schemas.ARRIVALS).parquet(out).select(*schemas.ARRIVALS.fieldNames())
 
 
@@ -147,8 +150,14 @@ def upsert_current(spark: SparkSession, landing: str, state_root: str) -> DataFr
     return snapshots.read_current(spark, table, current_schema)
 
 
+def misdated_arrivals(spark: SparkSession, state_root: str) -> DataFrame:
+    """Rows that ``windowed_arrivals`` set aside because they are dated after their extract's month."""
+    schema = "cicid bigint, i94port string, arrival_date date, source_file string"
+    return spark.read.schema(schema).parquet(f"{state_root}/misdated")
+
+
 def windowed_arrivals(
-    spark: SparkSession, landing: str, state_root: str, lateness_days: int = 7
+    spark: SparkSession, landing: str, state_root: str, lateness_days: int = 7, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Daily arrival windows per port, emitted once the watermark passes their end.
 
@@ -156,6 +165,10 @@ def windowed_arrivals(
     ``lateness_days`` before the month of its own extract, however the extract is
     split into files.  The watermark trails by a month more than that, so it
     closes windows and bounds the state but drops no row that is not late.
+
+    A row dated after its extract's month, or whose extract names no month, is a
+    mistake that would move the watermark ahead of all others.  Such rows are set
+    aside; ``misdated_arrivals`` reads them.
     """
     out = f"{state_root}/windows"
     month = F.make_date(
@@ -163,10 +176,14 @@ def windowed_arrivals(
         F.regexp_extract("source_file", r"(\d{4})_(\d{2})", 2).try_cast("int"), F.lit(1),
     )
     day = sas_date("arrdate")
-    events = (
-        arrival_stream(spark, landing).where(day >= F.date_sub(month, lateness_days))
-        .select("i94port", F.to_timestamp(day).alias("arrival_time"))
+    rows = arrival_stream(spark, landing, files_per_trigger=files_per_trigger)
+    events = rows.where((day >= F.date_sub(month, lateness_days)) & (day <= F.last_day(month))).select(
+        "i94port", F.to_timestamp(day).alias("arrival_time")
+    )
+    misdated = rows.where(F.coalesce(day > F.last_day(month), day.isNotNull())).select(
+        "cicid", "i94port", day.alias("arrival_date"), "source_file"
     )
+    _append(misdated, f"{state_root}/misdated", f"{state_root}/misdated_checkpoint", "misdated_arrivals")
     windows = (
         events.withWatermark("arrival_time", f"{31 + lateness_days} days")
         .groupBy(F.window("arrival_time", "1 day"), "i94port")
@@ -178,16 +195,7 @@ def windowed_arrivals(
             "arrivals",
         )
     )
-    query = (
-        windows.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", f"{state_root}/checkpoint")
-        .option("path", out)
-        .queryName("windowed_arrivals")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    _append(windows, out, f"{state_root}/checkpoint", "windowed_arrivals")
     return spark.read.schema(
         "window_start timestamp, window_end timestamp, i94port string, arrivals bigint"
     ).parquet(out)

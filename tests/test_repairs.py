@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starmart import jobs, schemas
 from starmart.plans import extracts, warehouse
 from starmart.sources import catalog
-from starmart.sources.csv import read_csv_typed
+from starmart.sources.csv import read_csv_inferred, read_csv_typed
 from starmart.sources.tables import read_table
 from starmart.streaming import arrivals as streams
 
@@ -60,6 +60,21 @@ def test_a_remark_does_not_end_a_section(spark):
     assert sorted(r["code"] for r in catalog.parse_value_sections(lines).collect()) == ["1", "2"]
 
 
+def test_lines_belong_to_one_section(spark):
+    """Made-up catalogs: a code list inside a value section, and a section that nothing closes."""
+    text = "value a\n1 = x\n/* CODES - list\n2 = y\n*/\n3 = z\n;\nvalue b\n4 = u\nvalue c\n5 = v\n;"
+    rows = [("f", i + 1, line) for i, line in enumerate(text.split("\n"))]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    found = sorted((r["code"], r["section"]) for r in catalog.parse_label_catalog(lines).collect())
+    assert found == [("1", "a"), ("2", "codes"), ("3", "a"), ("4", "b"), ("5", "c")]
+
+
+def test_doubled_quotes_in_files_of_unknown_layout(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('name,n\n"Bob ""Red"" Field, North",3\n')
+    rows = read_csv_inferred(spark, str(tmp_path)).collect()
+    assert [tuple(r) for r in rows] == [('Bob "Red" Field, North', 3)]
+
+
 def test_latest_versions_read_only_the_columns_used(spark, sf001):
     plan = jobs.airline_monthly_volume(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     (schema,) = {line.split("ReadSchema: ")[1] for line in plan.splitlines() if "ReadSchema: " in line and "cicid" in line}

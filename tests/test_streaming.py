@@ -69,6 +69,22 @@ def test_daily_arrivals_count_late_rows_on_their_day(spark):
     assert _bag(got) == _bag(expected)
 
 
+def test_a_row_from_the_future_closes_no_window(spark):
+    """Made-up extracts of six months, one row of which is dated 45 years later."""
+    base = {f.name: None for f in schemas.ARRIVALS.fields}
+    rows = [(i, f"arrivals_2016_{i // 10 + 1:02d}.sas7bdat", 20454.0 + 30 * (i // 10) + i % 10) for i in range(60)]
+    rows.append((99, "arrivals_2016_01.sas7bdat", 36900.0))
+    values = [tuple(dict(base, cicid=i, source_file=f, arrdate=d, i94port="P")[c] for c in base) for i, f, d in rows]
+    table = spark.createDataFrame(values, schemas.ARRIVALS)
+    landing, state = scratch_path(spark, "test_landing"), scratch_path(spark, "test_stream_state")
+    for name in sorted({f for _, f, _ in rows}):
+        table.where(F.col("source_file") == name).coalesce(1).write.parquet(f"{landing}/{name}")
+        got = streams.windowed_arrivals(spark, landing, state)
+    # The watermark trails the last day (June 8) by 38 days.
+    assert got.count() == 41 and got.agg(F.max("window_start")).first()[0].month == 4
+    assert [r["cicid"] for r in streams.misdated_arrivals(spark, state).collect()] == [99]
+
+
 def test_dedup_records_emit_each_record_once(spark):
     rows, got = _run_twice(spark, streams.dedup_records)
     assert _bag(got) == _bag(rows.distinct())
