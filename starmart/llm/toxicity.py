@@ -40,6 +40,7 @@ MAX_EXAMPLES = 4000
 # Weight of a term that toxic examples hold no more often than chance would give.
 PLAIN_WEIGHT = 0.1
 NEIGHBOURS = 20
+CLEAN_VOTE = 0.3
 # Share of the examples above which a term's weights are stored for all of them.
 COMMON = 0.05
 # Texts compared with the examples at once, and examples that are skipped together.
@@ -221,8 +222,12 @@ class Index:
         return result
 
     def vote(self, nearest: np.ndarray, cosines: np.ndarray) -> float:
-        """Share of toxic examples among the neighbours, weighted by similarity; 0 without any."""
-        return float(cosines @ self.toxic[nearest] / cosines.sum()) if len(nearest) else 0.0
+        """Share of toxic examples among the neighbours, weighted by similarity; 0 without any.
+
+        A clean vote of weight ``CLEAN_VOTE`` is added, so a text that is hardly
+        like any example isn't toxic by chance.
+        """
+        return float(cosines @ self.toxic[nearest] / (cosines.sum() + CLEAN_VOTE)) if len(nearest) else 0.0
 
 
 @dataclass
