@@ -279,7 +279,8 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = PHRASES
     """``lang, rank, phrase, a, l, r, n, score``: each language's ``top`` phrases of two to five words.
 
     The score tells how many times more often the phrase occurs than its parts
-    would meet by chance, in thousandths, at the cut where this is least.  Phrases that only occur within one longer phrase are left out.
+    would meet by chance, in thousandths, at the cut where this is least.
+    Phrases that only occur within one longer phrase are left out.
     """
     parts, totals = phrase_counts(docs, min_count)
     parts = parts.withColumnRenamed("n", "a")

@@ -188,7 +188,8 @@ def run_digests(docs: DataFrame) -> DataFrame:
     listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
     # The most repeats win, then the smallest start and period.
     most = F.array_max(F.transform("runs", lambda r: F.struct(
-        (r["length"] / r["period"]).alias("repeats"), (-r["start"]).alias("start"), (-r["period"]).alias("period"), r["length"].alias("length"),
+        (r["length"] / r["period"]).alias("repeats"), (-r["start"]).alias("start"), (-r["period"]).alias("period"),
+        r["length"].alias("length"),
     )))
     best = with_periodic_runs(docs).select(
         "doc_id", F.size("runs").cast("long").alias("n_runs"), most.alias("most"),

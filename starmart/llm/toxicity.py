@@ -155,7 +155,9 @@ class Index:
         term, n = self.known(counts)
         return unit(term, n, self.term_weights[term])
 
-    def vectors(self, text: np.ndarray, term: np.ndarray, n: np.ndarray, n_texts: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def vectors(
+        self, text: np.ndarray, term: np.ndarray, n: np.ndarray, n_texts: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The vector of each text, from what a ``Reader`` has read."""
         cuts = np.searchsorted(text, np.arange(n_texts + 1))
         for a, b in zip(cuts, cuts[1:]):
@@ -213,12 +215,14 @@ class Index:
         # Each text's most promising block comes first, so that few others are left.
         for turn in (True, False):
             for block, start in enumerate(starts.tolist()):
-                rows = np.flatnonzero((first == block) if turn else (first != block) & (bounds[:, block] >= nearest.min(axis=1)))
+                hopeful = bounds[:, block] >= nearest.min(axis=1)
+                rows = np.flatnonzero(first == block if turn else (first != block) & hopeful)
                 if len(rows):
                     part = slice(start, start + EXAMPLES_PER_BLOCK)
                     found = sums[rows, part] + asked[rows] @ self.common[:, part]
                     result[rows, part] = found
-                    nearest[rows] = np.partition(np.concatenate([nearest[rows], found], axis=1), -NEIGHBOURS - 1)[:, -NEIGHBOURS - 1 :]
+                    both = np.concatenate([nearest[rows], found], axis=1)
+                    nearest[rows] = np.partition(both, -NEIGHBOURS - 1)[:, -NEIGHBOURS - 1 :]
         return result
 
     def vote(self, nearest: np.ndarray, cosines: np.ndarray) -> float:
@@ -349,8 +353,11 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         reader = Reader(index.vocabulary) if index else None
         for batch in text_slices(batches):
             scores, evidence = [], []
-            found = index.closest(index.vectors(*reader.read(batch.column("text").to_pylist()), batch.num_rows)) if index else None
-            for nearest, cosines in found or repeat(([], []), batch.num_rows):
+            found = repeat(([], []), batch.num_rows)
+            if index:
+                read = reader.read(batch.column("text").to_pylist())
+                found = index.closest(index.vectors(*read, batch.num_rows))
+            for nearest, cosines in found:
                 scores.append(model.score(index.vote(nearest, cosines)) if len(nearest) else lowest)
                 evidence.append([
                     {"example_id": str(index.example_ids[i]), "similarity": float(c), "toxic": bool(index.toxic[i])}
