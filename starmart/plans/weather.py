@@ -69,12 +69,14 @@ def nearest_places(points: DataFrame, places: DataFrame) -> DataFrame:
         )
         # A straight line of length edge spans this distance on the surface.
         reach = 2 * EARTH_RADIUS_KM * math.asin(edge / 2) if edge < 2 else math.inf
-        best = near.groupBy("ident").agg(F.min("near").alias("nearest")).where(F.col("nearest.distance_km") <= reach).checkpoint()
+        best = near.groupBy("ident").agg(F.min("near").alias("nearest"))
+        best = best.where(F.col("nearest.distance_km") <= reach).checkpoint()
         found.append(best)
         left = left.join(best, "ident", "left_anti").checkpoint()
         edge *= 2
     if not found:
-        return points.select("ident", F.lit(None).cast(f"struct<distance_km double, {', '.join(f'{c} string' for c in SERIES)}>").alias("nearest"))
+        nothing = f"struct<distance_km double, {', '.join(f'{c} string' for c in SERIES)}>"
+        return points.select("ident", F.lit(None).cast(nothing).alias("nearest"))
     result = found[0]
     for more in found[1:]:
         result = result.union(more)
