@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import schemas
@@ -48,11 +48,14 @@ def _overwrite_table(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def _run_complete(aggregated: DataFrame, state_root: str, name: str) -> None:
+def run_batches(
+    rows: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, name: str, output_mode: str = "append"
+) -> None:
+    """Hand what has landed of the stream ``rows`` to ``write``, batch by batch, and return."""
     query = (
-        aggregated.writeStream.outputMode("complete")
-        .option("checkpointLocation", f"{state_root}/checkpoint")
-        .foreachBatch(_overwrite_table(f"{state_root}/result"))
+        rows.writeStream.outputMode(output_mode)
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(write)
         .queryName(name)
         .trigger(availableNow=True)
         .start()
@@ -60,6 +63,10 @@ def _run_complete(aggregated: DataFrame, state_root: str, name: str) -> None:
     query.awaitTermination()
 
 
+def _run_complete(aggregated: DataFrame, state_root: str, name: str) -> None:
+    run_batches(aggregated, _overwrite_table(f"{state_root}/result"), f"{state_root}/checkpoint", name, "complete")
+
+
 def _append(rows: DataFrame, path: str, checkpoint: str, name: str) -> None:
     """Append the stream ``rows`` to Parquet files under ``path``, each row exactly once."""
     query = (
@@ -136,20 +143,20 @@ def upsert_current(spark: SparkSession, landing: str, state_root: str) -> DataFr
     def merge(batch: DataFrame, batch_id: int) -> None:
         snapshots.merge_batch(spark, table, batch.select(*CURRENT_COLUMNS))
 
-    query = (
-        arrival_stream(spark, landing)
-        .writeStream.option("checkpointLocation", f"{state_root}/checkpoint")
-        .foreachBatch(merge)
-        .queryName("upsert_current")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    run_batches(arrival_stream(spark, landing), merge, f"{state_root}/checkpoint", "upsert_current")
     schema = schemas.ARRIVALS
     current_schema = type(schema)([schema[c] for c in CURRENT_COLUMNS])
     return snapshots.read_current(spark, table, current_schema)
 
 
+def extract_month() -> Column:
+    """First day of the month that ``source_file`` names as ``YYYY_MM``, null if it names none."""
+    return F.make_date(
+        F.regexp_extract("source_file", r"(\d{4})_(\d{2})", 1).try_cast("int"),
+        F.regexp_extract("source_file", r"(\d{4})_(\d{2})", 2).try_cast("int"), F.lit(1),
+    )
+
+
 def misdated_arrivals(spark: SparkSession, state_root: str) -> DataFrame:
     """Rows that ``windowed_arrivals`` set aside because they are dated after their extract's month."""
     schema = "cicid bigint, i94port string, arrival_date date, source_file string"
@@ -171,10 +178,7 @@ def windowed_arrivals(
     aside; ``misdated_arrivals`` reads them.
     """
     out = f"{state_root}/windows"
-    month = F.make_date(
-        F.regexp_extract("source_file", r"(\d{4})_(\d{2})", 1).try_cast("int"),
-        F.regexp_extract("source_file", r"(\d{4})_(\d{2})", 2).try_cast("int"), F.lit(1),
-    )
+    month = extract_month()
     day = sas_date("arrdate")
     rows = arrival_stream(spark, landing, files_per_trigger=files_per_trigger)
     events = rows.where((day >= F.date_sub(month, lateness_days)) & (day <= F.last_day(month))).select(
