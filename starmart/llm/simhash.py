@@ -1,11 +1,11 @@
 """Near-duplicate documents by SimHash fingerprints, compared bit-sliced.
 
 A fingerprint bit is set if more than half of the document's shingle hashes
-have it.  Fingerprints within ``radius`` bits agree in at least one of
-``radius + 1`` bands, so only fingerprints that share a band are compared.  A
-comparison takes 64 fingerprints at once: their bits are stored as vertical
-planes, carry-save counters add up the differing bits of all 64 in a few word
-operations, and a block is abandoned once all its distances exceed the radius.
+have it.  Fingerprints within ``radius`` bits agree in at least two of
+``radius + 2`` parts, so only fingerprints that share two parts, a band, are
+compared.  A comparison takes 64 fingerprints at once: their bits are stored as
+vertical planes, carry-save counters add up the differing bits of all 64 in a few
+word operations, and a block is abandoned once all its distances exceed the radius.
 
 Rows: a null text counts as empty; texts without words have fingerprint zero
 and link like any other; equal texts share a fingerprint and a component; rows
@@ -17,6 +17,7 @@ names, are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -154,6 +155,18 @@ def linked(values: np.ndarray, cells: np.ndarray, radius: int) -> np.ndarray:
     return parent
 
 
+def band_masks(radius: int) -> list[int]:
+    """Bit masks, as signed longs; fingerprints within ``radius`` bits agree under at least one.
+
+    Of ``radius + 2`` parts, differing bits leave two untouched.  A mask of two
+    parts covers about 25 bits at a radius of 3, so that few unlike fingerprints meet.
+    """
+    parts = radius + 2
+    edges = [64 * i // parts for i in range(parts + 1)]
+    masks = [(1 << hi) - (1 << lo) for lo, hi in zip(edges, edges[1:])]
+    return [(a | b) - (1 << 64 if (a | b) >> 63 else 0) for a, b in combinations(masks, 2)]
+
+
 def links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     """Edges ``a, b`` between the ``node`` values of ``prints`` (``node, fingerprint``, all distinct).
 
@@ -162,14 +175,9 @@ def links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     ``CELL_ROWS`` fingerprints is dealt into groups, and every two groups are
     compared in a task of their own.
     """
-    bands = radius + 1
-    edges = [64 * i // bands for i in range(bands + 1)]
     keys = F.array(*[
-        F.struct(
-            F.lit(i).alias("band"),
-            F.shiftrightunsigned("fingerprint", lo).bitwiseAND((1 << (hi - lo)) - 1 if hi - lo < 64 else -1).alias("value"),
-        )
-        for i, (lo, hi) in enumerate(zip(edges, edges[1:]))
+        F.struct(F.lit(i).alias("band"), F.col("fingerprint").bitwiseAND(mask).alias("value"))
+        for i, mask in enumerate(band_masks(radius))
     ])
     rows = prints.select("node", "fingerprint", F.inline(keys))
     crowded = (
