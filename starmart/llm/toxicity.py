@@ -7,9 +7,8 @@ examples lies above chance, but none is left out, so rare insults and small
 samples count too.  Rare terms have postings.  For terms of many examples the
 index also keeps the largest weight in each block of examples, so blocks that
 can't reach the nearest neighbours found so far are never opened, and the
-result is still exact.  Neighbours vote
-by their similarity, and the votes are calibrated on the examples themselves,
-each judged by the others.
+result is still exact.  Neighbours vote by their similarity, and the votes are
+calibrated on the examples themselves, each judged by the others.
 
 Rows: a null or empty text, like any without a known term, has no neighbours
 and gets the lowest calibrated score; labels that are null or belong to no
@@ -31,6 +30,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from starmart.llm.tables import ragged_ranges, read_table, text_slices
 from starmart.llm.words import Numbers, numbered
@@ -343,8 +343,11 @@ def learnt(
     return Model(index, *calibration(votes, toxic, weights))
 
 
-def score(docs: DataFrame, model: Model) -> DataFrame:
-    """``doc_id, score, evidence``: the probability of a toxic label and the three nearest examples."""
+def scored(docs: DataFrame, model: Model, keep: list[str]) -> DataFrame:
+    """``doc`` (the columns ``keep`` of ``docs``), ``score`` and ``evidence`` of every row.
+
+    These are the probability of a toxic label and the three nearest examples.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by MAX_EXAMPLES
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -364,17 +367,24 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
                     for i, c in zip(nearest[:3], cosines)
                 ])
             kind = pa.list_(pa.struct([("example_id", pa.string()), ("similarity", pa.float64()), ("toxic", pa.bool_())]))
+            doc = pa.StructArray.from_arrays([batch.column(name) for name in keep], keep)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(scores, pa.float64()), pa.array(evidence, kind)],
-                ["doc_id", "score", "evidence"],
+                [doc, pa.array(scores, pa.float64()), pa.array(evidence, kind)], ["doc", "score", "evidence"]
             )
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, score double, evidence array<struct<example_id string, similarity double, toxic boolean>>"
+    example = StructType().add("example_id", "string").add("similarity", "double").add("toxic", "boolean")
+    rows = docs.select(*[F.col(f"`{name}`") for name in dict.fromkeys([*keep, "text"])])
+    doc = StructType([rows.schema[name] for name in keep])
+    return rows.mapInArrow(
+        run, StructType().add("doc", doc).add("score", "double").add("evidence", ArrayType(example))
     )
 
 
+def score(docs: DataFrame, model: Model) -> DataFrame:
+    """``doc_id, score, evidence`` of every document."""
+    return scored(docs, model, ["doc_id"]).select("doc.doc_id", "score", "evidence")
+
+
 def held_out(doc_id: str = "doc_id", folds: int = 5) -> Column:
     """Whether a document belongs to the fold kept for evaluation, by the CRC-32 of its id."""
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % folds == 0
@@ -382,8 +392,7 @@ def held_out(doc_id: str = "doc_id", folds: int = 5) -> Column:
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that score below one half."""
-    toxic = score(docs, fit(docs, labels)).where("score >= 0.5").select(F.col("doc_id").alias("toxic_id"))
-    return docs.join(toxic, docs["doc_id"] == toxic["toxic_id"], "left_anti")
+    return scored(docs, fit(docs, labels), docs.columns).where("score < 0.5").select("doc.*")
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
