@@ -1,10 +1,12 @@
 """SAS7BDAT extract files decoded in parallel, one file per task.
 
-Spark lists the files with its ``binaryFile`` source, so any file system
-Spark can read works, and each file reaches one Python worker as bytes.
-``mapInPandas`` decodes it in chunks with pandas' SAS reader and yields typed
-Arrow batches: a file never passes through the driver, and memory per task is
-one file plus one chunk.  Parallelism is per file (monthly extracts are many
+Spark lists the files with its ``binaryFile`` source and gives each to one
+Python worker, where ``mapInPandas`` decodes it in chunks with pandas' SAS
+reader and yields typed Arrow batches.  A file on a mounted folder (``file:``)
+is read page by page, so it may have any size and a task holds one chunk.  From
+other file systems, all that Spark can read, a file reaches its worker as bytes:
+a task then holds the whole file, which must stay under Spark's 2 GB limit.
+Parallelism is per file (monthly extracts are many
 files), and the decoded rows should be staged once as Parquet
 (:func:`stage_sas_extracts`) so later jobs get columnar scans with pruning.
 """
@@ -49,11 +51,12 @@ def _decoder(schema: T.StructType, chunk_rows: int):
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for path, content in zip(batch["path"], batch["content"], strict=True):
+            contents = batch["content"] if "content" in batch else [None] * len(batch)
+            for path, content in zip(batch["path"], contents, strict=True):
                 source_file = path.rstrip("/").rsplit("/", 1)[-1]
+                file = open(path.removeprefix("file:"), "rb") if content is None else io.BytesIO(content)
                 # No encoding here: text stays bytes and is decoded by Spark, not per value in Python.
-                reader = pd.read_sas(io.BytesIO(content), format="sas7bdat", encoding=None, chunksize=chunk_rows)
-                with reader:
+                with file, pd.read_sas(file, format="sas7bdat", encoding=None, chunksize=chunk_rows) as reader:
                     for chunk in reader:
                         yield raw(chunk, source_file)
 
@@ -93,8 +96,9 @@ def read_sas_extracts(
         .option("pathGlobFilter", glob)
         .option("recursiveFileLookup", "true")
         .load(path)
-        .select("path", "content")
     )
+    mounted = all(file.startswith("file:") for file in files.inputFiles())
+    files = files.select("path") if mounted else files.select("path", "content")
     # The scan never splits a file: a file larger than the split size is a task of
     # its own and small files are spread over the cores, so no shuffle (which
     # would move the file bytes) is needed for parallelism.
