@@ -6,9 +6,9 @@ corpus and learns what follows what; any other token counts as one word
 ``other`` there, times its own share among the others.  Scores are therefore
 probabilities over all texts, also those with words never seen.
 
-The network learns in rounds.  In each round every partition trains on its part
-of a fixed share of the training texts, starting from the same parameters, and
-a grouped sum averages the results.  Work, and what is gathered, grow with the
+The network learns from every training text once, in rounds.  In each round every
+partition trains on its part of the round's texts, starting from the same
+parameters, and a grouped sum averages the results.  Work, and what is gathered, grow with the
 corpus; only tables of fixed size reach the driver.
 
 Rows: a null or empty text consists of its end only; a document without an id
@@ -39,8 +39,8 @@ VOCABULARY = 2048
 COMMON = 200_000
 SMOOTHING = 0.1
 ROUNDS = 4
-# Each round learns from one in so many training texts.
-ROUND_SHARE = 48
+# Each round learns from one in so many training texts, all rounds together from every one.
+ROUND_SHARE = ROUNDS
 # Parameters are summed as integers, so that no order of tasks changes the result.
 FIXED_POINT = 1 << 20
 # Tokens that a task scores side by side.

@@ -52,6 +52,19 @@ def test_words_follow_what_they_are_seen_to_follow(spark, monkeypatch):
     assert better[0] > 0.8 * better[1]
 
 
+def test_network_learns_from_every_training_text(spark, monkeypatch):
+    learnt = []
+
+    def learn(docs, model):
+        learnt.extend(row["doc_id"] for row in docs.collect())
+        return model.parameters
+
+    monkeypatch.setattr(likelihood, "_learnt", learn)
+    docs = documents(spark, ["some words"] * 200)  # texts made up for the test
+    likelihood.fit(docs, likelihood.token_counts(docs))
+    assert sorted(learnt) == sorted(row["doc_id"] for row in docs.collect())
+
+
 def test_network_scores_sum_to_one():
     shape = Shape(7)
     scorer = Scorer(shape, initial(shape, np.arange(1, 8)))
