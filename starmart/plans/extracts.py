@@ -166,13 +166,14 @@ def resent_record_changes(arrivals: DataFrame) -> DataFrame:
 def latest_versions(rows: DataFrame, key: str = "cicid", order: str = "source_file") -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` value.
 
-    Spark keeps only the first row of each key in every task before the
-    shuffle, so copies of a record never meet in one partition, and only the
-    columns that the caller uses are read and moved.  Rows of one key sharing
-    the greatest ``order`` must be equal (copies).
+    A row is the latest if no other follows it.  Asked this way, rows are sorted
+    only after the shuffle, in partitions of bounded size, and not also before it,
+    where a task would hold its whole input.  Only the columns that the caller uses
+    are read and moved.  Rows of one key sharing the greatest ``order`` must be
+    equal (copies).
     """
-    latest_first = Window.partitionBy(key).orderBy(F.desc(order))
-    return rows.withColumn("__r", F.row_number().over(latest_first)).where(F.col("__r") == 1).drop("__r")
+    following = F.lead(F.lit(True)).over(Window.partitionBy(key).orderBy(order))
+    return rows.withColumn("__followed", following).where(F.col("__followed").isNull()).drop("__followed")
 
 
 def visa_type_transitions(arrivals: DataFrame, corrections: DataFrame) -> DataFrame:

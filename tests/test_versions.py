@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.plans.extracts import latest_versions
 from starmart.plans import maintained, versions, weather
 from starmart.session import scratch_path
 from tests.compare import assert_same
@@ -97,3 +98,12 @@ def test_levels_of_stored_series(spark, sf001):
     levels = weather.yearly_levels(spark.read.parquet(os.path.join(sf001, "temperatures.parquet")))
     assert rows.agg(F.sum("years")).first()[0] == levels.count()
     assert rows.where("from_year > to_year OR years < 1 OR mean_temp IS NULL").count() == 0
+
+
+def test_latest_versions_sort_only_after_the_shuffle(spark):
+    rows = spark.createDataFrame([(1, "a", 1), (1, "b", 2), (1, "b", 2), (2, None, 3)], "cicid int, source_file string, v int")
+    latest = latest_versions(rows)
+    assert sorted(r["v"] for r in latest.collect()) == [2, 3]
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    before_shuffle = plan[plan.rindex("Exchange"):]
+    assert "Sort" not in before_shuffle and "Limit" not in before_shuffle
