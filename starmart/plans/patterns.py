@@ -1,22 +1,26 @@
 """Patterns of immigration: combinations of values that many arrivals share.
 
-Frequent-pattern trees find the combinations: each task grows the trees of its
-own values, so no combination that is rare is ever counted across the cluster.
-A field has at most one value per record and a frequent value belongs to one in
-a thousand records, so there are at most 8,000 frequent values, however many
-arrivals there are.
+A combination that one in a thousand of all records have is as frequent in at
+least one block of them, however the records are dealt.  So each task first finds
+the frequent combinations of its own blocks, adding one field at a time to those
+that are frequent without it.  Together they are the candidates, which a second
+pass over the records counts exactly.  Rare combinations never leave a task.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 
-from pyspark.ml.fpm import FPGrowth
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.codes import double_to_int
 from starmart.plans.extracts import latest_versions
+from starmart.session import scratch_path
 from starmart.sources.tables import read_source
 from starmart.sqltext import LATEST_CTE, with_ctes
 
@@ -29,6 +33,112 @@ FIELDS = {
 }
 NUMBERS = ["country_code", "month", "transportation"]
 PATTERN = ["country_code", "port", "state_code", "month", "transportation", "visa_type", "gender", "airline"]
+# Records that a task compares at once.
+BLOCK_ROWS = 200_000
+
+# Positions of a pattern's fields, in order.
+Fields = tuple[int, ...]
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of ``batches`` in tables of about ``BLOCK_ROWS``."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= BLOCK_ROWS:
+            yield pa.Table.from_batches(held)
+            held = []
+    if sum(b.num_rows for b in held):
+        yield pa.Table.from_batches(held)
+
+
+def _codes(block: pa.Table, values: list[pa.Array]) -> list[np.ndarray]:
+    """Each column as places in its ``values``; -1 for null and other values."""
+    return [
+        pc.fill_null(pc.index_in(block.column(name), known, skip_nulls=True), -1).to_numpy().astype(np.int64)
+        for name, known in zip(PATTERN, values)
+    ]
+
+
+def _grown(
+    codes: list[np.ndarray], sizes: list[int], kept: Callable[[Fields, np.ndarray], np.ndarray]
+) -> Iterator[tuple[Fields, np.ndarray, list[np.ndarray], np.ndarray]]:
+    """Patterns of one and more fields among rows of ``codes``, by their fields.
+
+    ``kept`` chooses, in order, which keys of patterns go on; a key names the pattern
+    without its last field and that field's value.  Yields the fields, the
+    keys, the values' codes field by field and how many rows have each pattern.
+    """
+
+    def grow(fields: Fields, patterns: list[np.ndarray], rows: np.ndarray, pattern: np.ndarray):
+        for field in range(fields[-1] + 1 if fields else 0, len(codes)):
+            code = codes[field][rows]
+            filled = code >= 0
+            keys = pattern[filled] * sizes[field] + code[filled]
+            longer = (*fields, field)
+            chosen = kept(longer, keys)
+            if not len(chosen):
+                continue
+            place = np.minimum(np.searchsorted(chosen, keys), len(chosen) - 1)
+            found = chosen[place] == keys
+            place = place[found]
+            before, last = np.divmod(chosen, sizes[field])
+            spelt = [*(c[before] for c in patterns), last]
+            yield longer, chosen, spelt, np.bincount(place, minlength=len(chosen))
+            yield from grow(longer, spelt, rows[filled][found], place)
+
+    n_rows = len(codes[0])
+    yield from grow((), [], np.arange(n_rows), np.zeros(n_rows, np.int64))
+
+
+def _rows(fields: Fields, spelt: list[np.ndarray], n: np.ndarray, values: list[pa.Array]) -> pa.RecordBatch:
+    """Patterns as rows of the ``PATTERN`` columns, null where open, and ``freq``."""
+    columns = [pa.nulls(len(n), known.type) for known in values]
+    for field, code in zip(fields, spelt):
+        columns[field] = values[field].take(pa.array(code))
+    return pa.RecordBatch.from_arrays([*columns, pa.array(n)], [*PATTERN, "freq"])
+
+
+def _candidates(records: DataFrame, total: int, least: int) -> pa.Table:
+    """Patterns that are as frequent in some block as ``least`` of ``total`` records are in all."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches):
+
+            def frequent(_: Fields, keys: np.ndarray) -> np.ndarray:
+                found, n = np.unique(keys, return_counts=True)
+                return found[n * total >= least * block.num_rows]
+
+            values = [pc.drop_null(pc.unique(block.column(name))) for name in PATTERN]
+            for fields, _, spelt, n in _grown(_codes(block, values), [len(v) for v in values], frequent):
+                yield _rows(fields, spelt, n, values)
+
+    found = records.mapInArrow(find, _counted_schema(records))
+    return found.select(*PATTERN).distinct().toArrow()
+
+
+def _counted_schema(records: DataFrame) -> str:
+    return ", ".join(f"{name} {records.schema[name].dataType.simpleString()}" for name in PATTERN) + ", freq long"
+
+
+def _pattern_counts(records: DataFrame, candidates: pa.Table) -> DataFrame:
+    """The ``PATTERN`` columns and ``freq``, the number of records, of every candidate."""
+    values = [pc.drop_null(pc.unique(candidates.column(name))) for name in PATTERN]
+    sizes = [len(v) for v in values]
+    # Whatever is part of a candidate is one too, so growing them yields just their keys.
+    grown = _grown(_codes(candidates, values), sizes, lambda _, keys: np.unique(keys))
+    shared = records.sparkSession.sparkContext.broadcast((values, {fields: keys for fields, keys, _, _ in grown}))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values, known = shared.value
+        none, totals = np.zeros(0, np.int64), {}
+        for block in _blocks(batches):
+            for fields, _, spelt, n in _grown(_codes(block, values), sizes, lambda f, _: known.get(f, none)):
+                totals[fields] = spelt, n + (totals[fields][1] if fields in totals else 0)
+        for fields, (spelt, n) in totals.items():
+            yield _rows(fields, spelt, n, values)
+
+    return records.mapInArrow(count, _counted_schema(records)).groupBy(*PATTERN).agg(F.sum("freq").alias("freq"))
 
 
 def frequent_patterns(records: DataFrame, one_in: int = ONE_IN) -> DataFrame:
@@ -37,13 +147,15 @@ def frequent_patterns(records: DataFrame, one_in: int = ONE_IN) -> DataFrame:
     Returns the eight fields (null where a pattern leaves one open), ``records``
     and ``lift``, the number of records over that expected of independent fields.
     """
+    path = scratch_path(records.sparkSession, "pattern-records")
+    records.select(*PATTERN).write.parquet(path)
+    records = records.sparkSession.read.schema(records.select(*PATTERN).schema).parquet(path)
+    total = records.count()
+    least = max(1, math.ceil(total / one_in))
+    counts = _pattern_counts(records, _candidates(records, total, least)).where(F.col("freq") >= least)
     # The field's number before each value keeps equal values of two fields apart.
     values = [F.concat(F.lit(str(i)), F.col(name).cast("string")) for i, name in enumerate(PATTERN)]
-    items = records.select(F.array_compact(F.array(*values)).alias("items"))
-    total = items.count()
-    least = max(1, math.ceil(total / one_in))
-    # Half a record less keeps rounding from raising the bound by one.
-    found = FPGrowth(minSupport=max(0.0, (least - 0.5) / max(total, 1))).fit(items).freqItemsets.checkpoint()
+    found = counts.select(F.array_compact(F.array(*values)).alias("items"), "freq").checkpoint()
     single = found.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), (F.col("freq") / total).alias("share"))
     several = found.where(F.size("items") > 1).select(F.sort_array("items").alias("items"), "freq")
     # At most 8 * one_in values are frequent.
