@@ -23,7 +23,8 @@ from pyspark.sql import types as T
 
 from starmart import schemas
 
-DEFAULT_CHUNK_ROWS = 100_000
+# Rows that a task holds at once, as Python objects, Arrow columns and Spark rows.
+DEFAULT_CHUNK_ROWS = 10_000
 
 
 def _raw_schema(schema: T.StructType) -> T.StructType:
