@@ -130,10 +130,13 @@ def with_removed_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
         F.collect_list("line_no").alias("removed")
     )
     rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("hash"))
-    return (
-        rows.alias("d").join(removed.alias("r"), F.expr("d.doc.doc_id <=> r.doc_id AND d.hash = r.text_hash"), "left")
-        .select("doc", "removed", _without("doc.text", "removed").alias("kept_text"))
+    found = rows.alias("d").join(
+        removed.alias("r"), F.expr("d.doc.doc_id <=> r.doc_id AND d.hash = r.text_hash"), "left"
     )
+    # Only texts that change are passed to Python.
+    unchanged = F.col("removed").isNull()
+    rest = _without(F.when(~unchanged, F.col("doc.text")), "removed")
+    return found.select("doc", "removed", F.when(unchanged, F.col("doc.text")).otherwise(rest).alias("kept_text"))
 
 
 def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

@@ -24,7 +24,7 @@ import string
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import islice, repeat
+from itertools import chain, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +47,8 @@ COMMON = 0.05
 BLOCK = 256
 EXAMPLES_PER_BLOCK = 128
 MAX_WORDS_KEPT = 300_000
+# Bytes of text whose words a task holds at once.
+SLICE = 1 << 20
 STEM = 4
 
 
@@ -296,7 +298,7 @@ def document_frequencies(docs: DataFrame, vocabulary: dict[str, int]) -> tuple[n
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = Reader(shared.value)
         totals = np.zeros(size + 1, np.int64)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=SLICE):
             totals[size] += batch.num_rows
             totals += np.bincount(reader.read(batch.column("text").to_pylist())[1], minlength=size + 1)
         term = np.flatnonzero(totals)
@@ -358,8 +360,10 @@ def scored(docs: DataFrame, model: Model, keep: list[str]) -> DataFrame:
             scores, evidence = [], []
             found = repeat(([], []), batch.num_rows)
             if index:
-                read = reader.read(batch.column("text").to_pylist())
-                found = index.closest(index.vectors(*read, batch.num_rows))
+                found = index.closest(chain.from_iterable(
+                    index.vectors(*reader.read(part.column("text").to_pylist()), part.num_rows)
+                    for part in text_slices(iter([batch]), max_bytes=SLICE)
+                ))
             for nearest, cosines in found:
                 scores.append(model.score(index.vote(nearest, cosines)) if len(nearest) else lowest)
                 evidence.append([

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.llm import lines
 from tests.llm.rows import ODD_TEXTS, documents
@@ -49,3 +51,17 @@ def test_odd_texts_and_columns(spark):
     assert kept.columns == docs.columns and kept.count() == 2 * len(ODD_TEXTS)
     assert {r["text"] for r in kept.where(f"doc_id = {len(ODD_TEXTS) - 1}").collect()} == {""}
     assert lines.without_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_only_changed_texts_leave_spark(spark, monkeypatch):
+    passed = spark.sparkContext.accumulator(0)
+
+    @F.pandas_udf("string")
+    def rest(texts: pd.Series, removed: pd.Series) -> pd.Series:
+        passed.add(int(texts.notna().sum()))
+        return texts
+
+    monkeypatch.setattr(lines, "_without", rest)
+    texts = ["one two three four five six", "nothing like it", None, "one two three four five six"]  # made up for the test
+    kept = lines.without_repeated_lines(documents(spark, texts)).collect()
+    assert [r["text"] for r in sorted(kept, key=lambda r: r["doc_id"])] == texts and passed.value == 1
