@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -98,7 +99,7 @@ def _learnt(docs: DataFrame, model: Model) -> np.ndarray:
         trainer, other, seen = Trainer(model.shape, model.parameters), model.shape.words - 1, 0
         for batch in text_slices(batches):
             texts = _tokens(batch)
-            words = np.fromiter((model.numbers.get(w, other) for text in texts for w in text), np.int64)
+            words = np.fromiter(map(model.numbers.get, chain.from_iterable(texts), repeat(other)), np.int64)
             trainer.learn(np.minimum(words, other), np.array([len(t) for t in texts]), first=0)
             seen += len(words)
         if seen:
@@ -173,7 +174,7 @@ def _text_scores(docs: DataFrame, model: Model) -> DataFrame:
         for batch in text_slices(batches):
             texts = _tokens(batch)
             sizes = np.array([len(t) for t in texts], np.int64)
-            words = np.fromiter((model.numbers.get(w, -1) for text in texts for w in text), np.int32, int(sizes.sum()))
+            words = np.fromiter(map(model.numbers.get, chain.from_iterable(texts), repeat(-1)), np.int32, int(sizes.sum()))
             text = np.repeat(np.arange(len(texts)), sizes)
             rare = words < 0
             log = np.where(rare, 0, logs[words])

@@ -89,3 +89,14 @@ def test_slopes_follow_the_loss():
         less[place] -= 1e-5
         change = Scorer(shape, more).score(words, sizes, 0).sum() - Scorer(shape, less).score(words, sizes, 0).sum()
         assert trainer.slope[place] == pytest.approx(-change / 2e-5 / len(words), abs=1e-4)
+
+
+def test_windows_stay_full_beside_a_long_text():
+    sizes = np.array([9000, *[20] * 4000])  # texts made up for the test
+    words, shape = np.random.default_rng(1).integers(1, 7, sizes.sum()), Shape(7)
+    trainer, learnt = Trainer(shape, initial(shape, np.ones(7))), []
+    window = trainer._window
+    trainer._window = lambda given, target, inside, *more: learnt.append(target[inside]) or window(given, target, inside, *more)
+    trainer.learn(words, sizes, first=0)
+    assert (np.bincount(np.concatenate(learnt)) == np.bincount(words)).all()
+    assert trainer.updates < 1.2 * len(words) / max(len(x) for x in learnt)
